@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwise.operators import summary
+from liftwise.operators import strength, summary, timeline
 from liftwise.plans.inputs import Inputs
 
 
@@ -64,3 +64,163 @@ def exercise_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def set_position_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary.set_position_matrix(Inputs(spark, base_dir).sets)
+
+
+def sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.sessions(Inputs(spark, base_dir).sets)
+
+
+def bucket_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.bucket_totals(Inputs(spark, base_dir).sets)
+
+
+def time_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.time_analysis(Inputs(spark, base_dir).sets)
+
+
+def avg_session_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.avg_session_minutes(Inputs(spark, base_dir).sets)
+
+
+def training_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.training_frequency(Inputs(spark, base_dir).sets)
+
+
+def log_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.log_overview(Inputs(spark, base_dir).sets)
+
+
+def training_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.training_dates(Inputs(spark, base_dir).sets)
+
+
+def quarter_volume_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.quarter_volume_change(Inputs(spark, base_dir).sets)
+
+
+def monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.monthly_summary(Inputs(spark, base_dir).sets)
+
+
+def top_exercises_per_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeline.top_exercises_per_bucket(Inputs(spark, base_dir).sets)
+
+
+def source_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return timeline.source_inventory(inp.sets, inp.export_files)
+
+
+def big_three_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.big_three_stats(sets)
+
+
+def big_three_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.big_three_progress(sets)
+
+
+def lift_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.lift_trend(strength.big_three_progress(sets))
+
+
+def lift_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.lift_peak(strength.big_three_progress(sets))
+
+
+def personal_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.personal_records(sets)
+
+
+def training_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.training_zones(strength.personal_records(sets))
+
+
+def goal_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.goal_progress(sets)
+
+
+def lift_monthly_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.lift_monthly_max(sets)
+
+
+def lift_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.lift_gain(strength.lift_monthly_max(sets))
+
+
+def quarter_1rm_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.quarter_1rm_change(sets)
+
+
+def lift_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.lift_regression(sets)
+
+
+def pr_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.pr_comparison(sets)
+
+
+def improvement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.improvement_summary(strength.pr_comparison(sets))
+
+
+def top_improvers(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.top_improvers(strength.pr_comparison(sets))
+
+
+def stagnant_exercises(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.stagnant_exercises(strength.pr_comparison(sets))
+
+
+def worst_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.worst_regressions(strength.pr_comparison(sets))
+
+
+def focus_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.focus_areas(strength.pr_comparison(sets))
+
+
+def exercise_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.exercise_records(sets)
+
+
+def strength_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.strength_records(sets)
+
+
+def best_volume_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.best_volume_day(sets)
+
+
+def record_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.record_leaderboard(sets)
+
+
+def exercise_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.exercise_progress(sets)
+
+
+def flag_pr_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return strength.flag_pr_sets(sets)
