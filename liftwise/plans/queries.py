@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwise.operators import strength, summary, timeline
+from liftwise.operators import balance, strength, summary, timeline
 from liftwise.plans.inputs import Inputs
 
 
@@ -224,3 +224,68 @@ def exercise_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 def flag_pr_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     sets = Inputs(spark, base_dir).sets
     return strength.flag_pr_sets(sets)
+
+
+def category_share_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.category_share_shift(sets)
+
+
+def focus_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.focus_shifts(balance.category_share_shift(sets))
+
+
+def balance_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.balance_verdicts(sets)
+
+
+def undertrained_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.undertrained_categories(sets)
+
+
+def volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.volume_regression(sets)
+
+
+def highlights(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.highlights(sets)
+
+
+def strength_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.strength_findings(sets)
+
+
+def improvement_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.improvement_findings(sets)
+
+
+def period_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.period_intensity(sets)
+
+
+def rep_range_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.rep_range_mix(sets)
+
+
+def period_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.period_changes(sets)
+
+
+def exercise_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.exercise_turnover(sets)
+
+
+def exercise_variety(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = Inputs(spark, base_dir).sets
+    return balance.exercise_variety(balance.exercise_turnover(sets))
