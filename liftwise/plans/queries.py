@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwise.operators import balance, strength, summary, timeline
+from liftwise.operators import balance, platform, profile, quality, strength, summary, timeline
 from liftwise.plans.inputs import Inputs
 
 
@@ -289,3 +289,53 @@ def exercise_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
 def exercise_variety(spark: SparkSession, base_dir: str) -> DataFrame:
     sets = Inputs(spark, base_dir).sets
     return balance.exercise_variety(balance.exercise_turnover(sets))
+
+
+def log_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return profile.log_preview(inp.set_log)
+
+
+def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return profile.null_counts(inp.set_log)
+
+
+def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return profile.numeric_profile(inp.set_log)
+
+
+def value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return profile.value_histogram(inp.sets)
+
+
+def density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return profile.density_curve(inp.sets)
+
+
+def platform_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return platform.platform_monthly_activity(inp.sets, inp.athletes)
+
+
+def monthly_active_athletes_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return platform.monthly_active_athletes_approx(inp.sets)
+
+
+def lift_strength_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return platform.lift_strength_percentiles(strength.personal_records(inp.sets))
+
+
+def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return quality.export_quality_report(inp.set_log, inp.export_files)
+
+
+def export_overlap_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    return quality.export_overlap_groups(inp.set_log, inp.export_files)
