@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwise.operators import balance, platform, profile, quality, strength, summary, timeline
+from liftwise.operators import balance, documents, platform, profile, quality, strength, summary, timeline
+from liftwise.plans import jobs
 from liftwise.plans.inputs import Inputs
 
 
@@ -339,3 +340,43 @@ def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_overlap_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     return quality.export_overlap_groups(inp.set_log, inp.export_files)
+
+
+def load_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.load_exports, "load_exports")
+
+
+def merge_new_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.merge_new_exports, "merge_new_exports")
+
+
+def build_dashboard_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.build_dashboard_site, "build_dashboard_site")
+
+
+def annual_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.annual_report_tables, "annual_report_tables")
+
+
+def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.exploration_report, "exploration_report")
+
+
+def category_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.category_report, "category_report")
+
+
+def progress_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.progress_report, "progress_report")
+
+
+def overview_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run(spark, base_dir, jobs.overview_report, "overview_report")
+
+
+def exercise_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.exercise_details(Inputs(spark, base_dir).sets)
+
+
+def dashboard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.dashboard_documents(Inputs(spark, base_dir).sets)
