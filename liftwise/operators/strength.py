@@ -389,3 +389,24 @@ def flag_pr_sets(sets: DataFrame) -> DataFrame:
     flagged = sets.join(pr, [K, "exercise_title"])
     is_pr = F.coalesce(is_normal() & (F.col("pr_weight") > 0) & (F.col("weight_lbs") == F.col("pr_weight")), F.lit(False))
     return flagged.select(K, "file_id", "line_no", "exercise_title", "set_type", "weight_lbs", "pr_weight", is_pr.alias("is_pr"))
+
+
+def strength_forecast(sets: DataFrame, year: int = config.REPORT_YEAR, factor: float = config.GOAL_FACTOR,
+                      lifts: tuple[str, ...] = config.MAIN_LIFTS) -> DataFrame:
+    """Least-squares line of each main lift's monthly best 1RM, projected to December
+    of `year` and compared with the goal."""
+    rows = main_lift_rows(sets, lifts)
+    monthly = rows.groupBy(K, "lift", "year", F.month("date").alias("m")).agg(F.max("estimated_1rm").alias("y"))
+    monthly = monthly.withColumn("x", (F.col("year") * 12 + F.col("m")).cast("double"))
+    fit = monthly.groupBy(K, "lift").agg(
+        F.count(F.lit(1)).alias("months_used"),
+        F.regr_slope("y", "x").alias("slope_per_month"),
+        F.regr_intercept("y", "x").alias("_intercept"),
+    ).where(F.col("months_used") >= 3)
+    goals = goal_progress(sets, factor=factor, lifts=lifts).select(K, "lift", "goal_1rm")
+    target_x = float(year * 12 + 12)
+    forecast = F.col("_intercept") + F.col("slope_per_month") * F.lit(target_x)
+    return fit.join(goals, [K, "lift"], "left").select(
+        K, "lift", "months_used", "slope_per_month", forecast.alias("forecast_1rm"), "goal_1rm",
+        (forecast >= F.col("goal_1rm")).alias("reaches_goal"),
+    )

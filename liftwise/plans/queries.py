@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftwise.operators import balance, documents, platform, profile, quality, strength, summary, timeline
+from liftwise.operators import balance, documents, model, platform, profile, quality, strength, summary, timeline
 from liftwise.plans import jobs
 from liftwise.plans.inputs import Inputs
+from liftwise.session import new_output_dir
 
 
 def overall_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,3 +381,13 @@ def exercise_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.dashboard_documents(Inputs(spark, base_dir).sets)
+
+
+def strength_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return strength.strength_forecast(Inputs(spark, base_dir).sets)
+
+
+def exercise_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    inp = Inputs(spark, base_dir)
+    path = new_output_dir(spark, "exercise_category_model")
+    return model.exercise_category_model(inp.set_log, inp.exercise_labels, path)
