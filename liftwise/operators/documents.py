@@ -200,3 +200,48 @@ def progress_sections(sets: DataFrame, export_files: DataFrame) -> dict[str, Dat
     }
 
 
+
+
+def workout_history(sets: DataFrame, index: int | None = None, days: int = 3) -> DataFrame:
+    """Training days, newest first, each with its workouts, their exercises and sets.
+
+    Records are flagged against the whole log before paging, so a page shows the same
+    flags as the full history. Children appear in first-seen file order. With `index`,
+    only the page of `days` dates starting at `index * days` is returned.
+    """
+    flagged = sets.join(
+        strength.flag_pr_sets(sets).select(K, "file_id", "line_no", "is_pr").dropDuplicates([K, "file_id", "line_no"]),
+        [K, "file_id", "line_no"],
+    )
+    if index is not None:
+        pages = timeline.page_dates(timeline.training_dates(sets), index, days).select(K, "date")
+        flagged = flagged.join(pages, [K, "date"], "left_semi")
+    seen = F.struct("file_id", "line_no")
+    detail = F.struct(
+        seen.alias("_seen"), F.col("reps"), F.col("weight_lbs").alias("weight"), F.col("exercise_notes").alias("notes"),
+        F.col("is_pr"), F.col("set_type"),
+    )
+    ex = flagged.groupBy(K, "date", "title", "exercise_title").agg(
+        F.min(seen).alias("_seen"),
+        F.count(F.lit(1)).alias("sets"),
+        F.sum("reps").cast("bigint").alias("total_reps"),
+        F.bround(F.avg("weight_lbs"), 1).alias("avg_weight"),
+        F.sum("volume").alias("_volume"),
+        F.transform(F.sort_array(F.collect_list(detail)), lambda e: e.dropFields("_seen")).alias("set_details"),
+    )
+    wk = ex.groupBy(K, "date", "title").agg(
+        F.min("_seen").alias("_seen"),
+        F.count(F.lit(1)).alias("exercise_count"),
+        F.sum("_volume").alias("volume"),
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("_seen", F.col("exercise_title").alias("name"), "sets", "total_reps", "avg_weight", "set_details"))),
+            lambda e: e.dropFields("_seen"),
+        ).alias("exercises"),
+    )
+    day = wk.groupBy(K, "date").agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("_seen", F.col("title").alias("name"), "exercise_count", "volume", "exercises"))),
+            lambda e: e.dropFields("_seen"),
+        ).alias("workouts")
+    )
+    return day.select(K, F.date_format("date", "yyyy-MM-dd").alias("date"), "workouts")

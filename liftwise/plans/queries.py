@@ -391,3 +391,7 @@ def exercise_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     path = new_output_dir(spark, "exercise_category_model")
     return model.exercise_category_model(inp.set_log, inp.exercise_labels, path)
+
+
+def workout_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.workout_history(Inputs(spark, base_dir).sets)
