@@ -57,3 +57,18 @@ def test_time_parse_rejects_other_layouts(spark):
 def test_ratio_guards_zero(spark):
     assert scalar(spark, C.ratio(F.lit(3.0), F.lit(0.0))) == 0.0
     assert scalar(spark, C.pct_change(F.lit(120.0), F.lit(100.0))) == pytest.approx(20.0)
+
+
+def test_slices_and_date_window(spark):
+    from liftwise.operators import filters
+
+    df = spark.createDataFrame(
+        [(1, "2025-01", "2025-01-06"), (1, "2025-02", "2025-02-01"), (2, "2025-03", "2025-03-31")],
+        "athlete_id long, month string, date string",
+    ).withColumn("date", F.to_date("date"))
+    assert filters.slice_sets(df, month="2025-01").count() == 1
+    assert filters.slice_sets(df, month=["2025-01", "2025-03"], athlete_id=2).count() == 1
+    assert filters.date_window(df, "2025-02-01").count() == 2
+    assert filters.date_window(df, "2025-01-06", "2025-02-01").count() == 2
+    with pytest.raises(ValueError):
+        filters.slice_sets(df, weight=1)
