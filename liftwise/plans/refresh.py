@@ -53,9 +53,17 @@ class ResultStore:
         return v
 
 
+def _stored_sets(store: ResultStore, set_log: DataFrame, rules: list, name: str) -> DataFrame:
+    """Prepare the lines once and read them back from Parquet, so the 16 datasets scan
+    typed columns instead of each parsing the raw lines again."""
+    path = os.path.join(store.root, "_prepared", name)
+    prepare_sets(set_log, rules).repartitionByRange("athlete_id", "start_time").write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def build_all(store: ResultStore, set_log: DataFrame, rules: list) -> int:
     """Compute every dataset for every athlete and store it as a new version."""
-    sets = prepare_sets(set_log, rules)
+    sets = _stored_sets(store, set_log, rules, "all")
     return store.write_version(per_athlete_datasets(sets))
 
 
@@ -64,8 +72,8 @@ def refresh_changed_athletes(store: ResultStore, set_log: DataFrame, new_lines:
     `set_log`, which already includes the new ones) and replace just their rows.
     Returns (dataset, replaced_rows, total_rows) for the new version."""
     changed = new_lines.select(K).distinct()
-    changed_sets = prepare_sets(set_log.join(changed, K, "left_semi"), rules)
     previous = store.version()
+    changed_sets = _stored_sets(store, set_log.join(changed, K, "left_semi"), rules, f"changed-{previous}")
     tables = {}
     for name, fresh in per_athlete_datasets(changed_sets).items():
         kept = store.read(name, previous).join(changed, K, "left_anti")
