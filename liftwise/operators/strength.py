@@ -159,11 +159,17 @@ def training_zones(records: DataFrame, zones: tuple = config.TRAINING_ZONES) ->
     )
 
 
-def recent_best(rows: DataFrame, n: int = config.RECENT_SETS) -> DataFrame:
-    """Highest 1RM among each lift's last `n` rows by (start_time, file order)."""
-    latest = top_n(
-        rows, [K, "lift"], [F.desc("start_time"), F.desc("file_id"), F.desc("line_no")], n, rank_col="_recent"
-    )
+def recent_best(rows: DataFrame, n: int = config.RECENT_SETS, recency: str = "time") -> DataFrame:
+    """Highest 1RM among each lift's last `n` rows: by (start_time, file order), or by
+    file order alone with `recency="file"` (the last rows as exported; exports list the
+    newest session first, so these are the oldest sets)."""
+    if recency == "time":
+        order = [F.desc("start_time"), F.desc("file_id"), F.desc("line_no")]
+    elif recency == "file":
+        order = [F.desc("file_id"), F.desc("line_no")]
+    else:
+        raise ValueError("recency must be 'time' or 'file'")
+    latest = top_n(rows, [K, "lift"], order, n, rank_col="_recent")
     return latest.groupBy(K, "lift").agg(F.max("estimated_1rm").alias("current_1rm"))
 
 
@@ -194,9 +200,9 @@ def goal_clock(as_of: str = config.GOAL_AS_OF) -> tuple[Column, Column]:
 
 
 def goal_progress(sets: DataFrame, factor: float = config.GOAL_FACTOR, as_of: str = config.GOAL_AS_OF,
-                  lifts: tuple[str, ...] = config.MAIN_LIFTS) -> DataFrame:
+                  lifts: tuple[str, ...] = config.MAIN_LIFTS, recency: str = "time") -> DataFrame:
     rows = main_lift_rows(sets, lifts)
-    g = goal_baseline(rows).join(recent_best(rows), [K, "lift"])
+    g = goal_baseline(rows).join(recent_best(rows, recency=recency), [K, "lift"])
     base, cur = F.col("baseline_1rm"), F.col("current_1rm")
     goal = base * factor
     raw = (cur - base) / (goal - base) * 100.0

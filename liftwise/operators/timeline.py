@@ -14,6 +14,16 @@ from liftwise.functions import columns as C
 from liftwise.operators.summary import K, exercise_volume, top_n
 
 
+def workouts(count_by: str = "title") -> Column:
+    """Distinct workouts: routine titles (the default, as the dashboard counts them) or
+    sessions, (title, date), with `count_by="session"`."""
+    if count_by == "title":
+        return F.count_distinct("title")
+    if count_by == "session":
+        return F.count_distinct("title", "date")
+    raise ValueError("count_by must be 'title' or 'session'")
+
+
 def report_year(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
     """Rows of one calendar year."""
     return sets.where(F.col("year") == year)
@@ -51,15 +61,18 @@ def all_grains(year: int = config.REPORT_YEAR) -> list[tuple[str, Column, Column
     return month_year_grains() + [("quarter", F.col("quarter"), in_year), ("period", F.col("period"), in_year)]
 
 
-def bucket_totals(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+def bucket_totals(sets: DataFrame, year: int = config.REPORT_YEAR, count_by: str = "title") -> DataFrame:
     """Totals per month and year over the log, and per quarter and period of the report
     year; `workouts` counts distinct titles."""
-    rows = with_buckets(sets.select(K, "month", "year", "quarter", "period", "title", "exercise_title", "set_index", "volume"), all_grains(year))
+    rows = with_buckets(
+        sets.select(K, "month", "year", "quarter", "period", "title", "date", "exercise_title", "set_index", "volume"),
+        all_grains(year),
+    )
     return (
         rows.groupBy(K, "grain", "bucket")
         .agg(
             F.sum("volume").alias("volume"),
-            F.count_distinct("title").alias("workouts"),
+            workouts(count_by).alias("workouts"),
             F.count("set_index").alias("sets"),
             F.count_distinct("exercise_title").alias("exercises"),
         )
@@ -77,13 +90,13 @@ def session_minutes_by_bucket(sets: DataFrame, grains: list[tuple[str, Column, C
     return with_buckets(s, grains).groupBy(K, "grain", "bucket").agg(F.sum("minutes").alias("duration_minutes"))
 
 
-def time_analysis(sets: DataFrame) -> DataFrame:
+def time_analysis(sets: DataFrame, count_by: str = "title") -> DataFrame:
     """Workouts, volume, sets and session minutes per athlete and month or year."""
     grains = month_year_grains()
-    totals = with_buckets(sets.select(K, "month", "year", "title", "set_index", "volume"), grains).groupBy(
+    totals = with_buckets(sets.select(K, "month", "year", "title", "date", "set_index", "volume"), grains).groupBy(
         K, "grain", "bucket"
     ).agg(
-        F.count_distinct("title").alias("workouts"),
+        workouts(count_by).alias("workouts"),
         F.sum("volume").alias("volume"),
         F.count("set_index").alias("sets"),
     )
@@ -105,20 +118,20 @@ def avg_session_minutes(sets: DataFrame, year: int = config.REPORT_YEAR) -> Data
     return lengths.groupBy(K, "period").agg(F.count(F.lit(1)).alias("sessions"), F.avg("length").alias("minutes"))
 
 
-def training_frequency(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
-    """Workouts per week in each period: distinct titles over the period's date span."""
+def training_frequency(sets: DataFrame, year: int = config.REPORT_YEAR, count_by: str = "title") -> DataFrame:
+    """Workouts per week in each period: distinct workouts over the period's date span."""
     per = report_year(sets, year).groupBy(K, "period").agg(
-        F.count_distinct("title").alias("workouts"),
+        workouts(count_by).alias("workouts"),
         (F.datediff(F.max("date"), F.min("date")) / F.lit(7.0)).alias("weeks"),
     )
     return per.withColumn("per_week", C.ratio(F.col("workouts").cast("double"), F.col("weeks")))
 
 
-def log_overview(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+def log_overview(sets: DataFrame, year: int = config.REPORT_YEAR, count_by: str = "title") -> DataFrame:
     o = report_year(sets, year).groupBy(K).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count_distinct("title").alias("workouts"),
+        workouts(count_by).alias("workouts"),
         F.sum("volume").alias("volume"),
         F.count_distinct("exercise_title").alias("exercises"),
         F.count_distinct("category").alias("categories"),
@@ -167,10 +180,10 @@ def month_top_exercises(sets: DataFrame, n: int = config.MONTH_TOP_N) -> DataFra
     )
 
 
-def monthly_summary(sets: DataFrame, n: int = config.MONTH_TOP_N) -> DataFrame:
+def monthly_summary(sets: DataFrame, n: int = config.MONTH_TOP_N, count_by: str = "title") -> DataFrame:
     """Per month: workouts, sets, volume, session minutes and the top exercises."""
     totals = sets.groupBy(K, "month").agg(
-        F.count_distinct("title").alias("workouts"),
+        workouts(count_by).alias("workouts"),
         F.count(F.lit(1)).alias("sets"),
         F.sum("volume").alias("volume"),
     )

@@ -125,3 +125,17 @@ def test_normal_or_all_sets(sets):
     types = {(r.exercise_title, r.set_type) for r in rows}
     assert ("Squat (Barbell)", "warmup") in types
     assert ("Bench Press (Barbell)", "warmup") not in types
+
+
+def test_workouts_by_session_counts_title_and_date(sets):
+    by_title = one(timeline.time_analysis(sets), grain="year", bucket="2025")
+    by_session = one(timeline.time_analysis(sets, count_by="session"), grain="year", bucket="2025")
+    assert (by_title.workouts, by_session.workouts) == (2, 4)
+
+
+def test_recency_by_file_order(sets):
+    rows = strength.main_lift_rows(sets).where(F.col("lift") == "Bench Press (Barbell)")
+    by_time = {r.lift: r.current_1rm for r in strength.recent_best(rows, 1).collect()}
+    by_file = {r.lift: r.current_1rm for r in strength.recent_best(rows, 1, recency="file").collect()}
+    assert by_time["Bench Press (Barbell)"] == 150.0
+    assert by_file["Bench Press (Barbell)"] == 175.0
