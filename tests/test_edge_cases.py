@@ -139,3 +139,47 @@ def test_recency_by_file_order(sets):
     by_file = {r.lift: r.current_1rm for r in strength.recent_best(rows, 1, recency="file").collect()}
     assert by_time["Bench Press (Barbell)"] == 150.0
     assert by_file["Bench Press (Barbell)"] == 175.0
+
+
+def test_folder_of_exports_keeps_copies_and_names(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    for name in ("workout_data.csv", "Dec 3, 2025.csv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(EDGE_CSV)
+    lines = csv_exports.with_provenance(csv_exports.read_exports(spark, folder, athlete_id=7))
+    names = {r.file_source: r.n for r in lines.groupBy("file_source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert names == {"workout_data.csv": 11, "Dec 3, 2025.csv": 11}
+    assert {r.file_date for r in lines.select("file_date").distinct().collect()} == {"workout_data", "Dec 3, 2025"}
+    assert lines.select("file_id").distinct().count() == 2
+    assert sorted(r.line_no for r in lines.where(F.col("file_source") == "workout_data.csv").collect()) == list(range(1, 12))
+
+
+def test_union_of_layouts_aligns_by_name(spark):
+    folder_a, folder_b = tempfile.mkdtemp(prefix="layout-a-"), tempfile.mkdtemp(prefix="layout-b-")
+    with open(os.path.join(folder_a, "a.csv"), "w") as f:
+        f.write("title,start_time,end_time,exercise_title,set_index,set_type,weight_lbs,reps\n"
+                'Push,"7 Jul 2025, 07:05","7 Jul 2025, 08:05",Bench Press (Barbell),0,normal,100,5\n')
+    with open(os.path.join(folder_b, "b.csv"), "w") as f:
+        f.write("reps,weight_lbs,set_type,set_index,exercise_title,end_time,start_time,title\n"
+                '8,60,normal,0,Pull Up,"8 Jul 2025, 08:05","8 Jul 2025, 07:05",Pull\n')
+    both = csv_exports.union_exports(
+        csv_exports.read_exports(spark, folder_a, athlete_id=1), csv_exports.read_exports(spark, folder_b, athlete_id=1)
+    )
+    got = {r.exercise_title: (r.weight_lbs, r.reps, r.exercise_notes) for r in both.collect()}
+    assert got == {"Bench Press (Barbell)": (100.0, 5, None), "Pull Up": (60.0, 8, None)}
+
+
+def test_month_summary_modes(sets):
+    summ = timeline.monthly_summary(sets)
+    assert timeline.summary_for_month(summ, month="2025-07").first().volume == 45 * 10 + 150 * 12 + 60 * 15
+    fallback = timeline.summary_for_month(summ, as_of="2025-09-15").first()
+    assert fallback.month == "2025-07"
+    assert timeline.summary_for_month(summ, month="2025-08").count() == 0
+
+
+def test_date_pages(sets):
+    dates = timeline.training_dates(sets)
+    first = [str(r.date) for r in timeline.page_dates(dates, 0, 3).orderBy("rank").collect()]
+    assert first == ["2025-10-02", "2025-07-07", "2025-03-31"]
+    assert timeline.page_dates(dates, 5, 3).count() == 0
+    assert {r.label for r in dates.collect()} >= {"Oct 02, 2025", "Jan 06, 2025"}
