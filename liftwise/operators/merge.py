@@ -14,6 +14,7 @@ in which files arrive, nor does merging a file twice change anything.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -66,8 +67,8 @@ def valid_sets(set_log: DataFrame, rules: list) -> DataFrame:
 class MergedTable:
     """A stored set table keyed by session, kept as numbered versions in a folder.
 
-    Layout: `<root>/version=<n>/` holds the full deduplicated table after merge n,
-    `<root>/commits/` lists the versions whose write completed, `<root>/merged_files/`
+    Layout: `<root>/version=<n>-<id>/` holds the full deduplicated table after merge n,
+    `<root>/commits/` lists the versions (and their folders) whose write completed, `<root>/merged_files/`
     records each merged file with the version that took it, and `<root>/quarantine/`
     collects invalid lines. Readers take the highest committed version, so a merge
     that fails half-way leaves the previous version in place.
@@ -80,22 +81,36 @@ class MergedTable:
     def _commits(self) -> str:
         return os.path.join(self.root, "commits")
 
-    def current_version(self) -> int | None:
-        """Highest committed version; a version counts once its commit row is written."""
+    def _latest(self):
         try:
-            row = self.spark.read.parquet(self._commits()).agg(F.max("version").alias("v")).first()
+            return (
+                self.spark.read.parquet(self._commits())
+                .agg(F.max_by(F.struct("version", "folder"), "version").alias("c"))
+                .first()
+                .c
+            )
         except AnalysisException:
             return None
-        return None if row is None or row.v is None else int(row.v)
+
+    def current_version(self) -> int | None:
+        """Highest committed version; a version counts once its commit row is written."""
+        c = self._latest()
+        return None if c is None else int(c.version)
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
+        c = self._latest()
+        if c is None:
             return None
-        return self.spark.read.parquet(os.path.join(self.root, f"version={v}"))
+        return self.spark.read.parquet(os.path.join(self.root, c.folder))
+
+    def new_folder(self, version: int) -> str:
+        """A fresh folder for one attempt at writing `version`; an attempt that failed
+        leaves its folder uncommitted, and a retry writes a folder of its own."""
+        return f"version={version}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, version: int) -> None:
-        self.spark.range(1).select(F.lit(version).cast("int").alias("version")).write.mode("append").parquet(self._commits())
+    def commit(self, version: int, folder: str) -> None:
+        row = self.spark.range(1).select(F.lit(version).cast("int").alias("version"), F.lit(folder).alias("folder"))
+        row.write.mode("append").parquet(self._commits())
 
     def merged_files(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.root, "merged_files"))
@@ -127,12 +142,9 @@ def merge_exports(table: MergedTable, new_lines: DataFrame, export_files: DataFr
     kept = newest_file_lines(candidates)
     merged = kept if untouched is None else untouched.unionByName(kept)
     result = with_row_ord(merged.drop("_file_rank")).select(*PREPARED_COLUMNS)
-    out = os.path.join(table.root, f"version={version}")
-    (
-        result.repartitionByRange("athlete_id", "file_id", "line_no")
-        .write.mode("overwrite")
-        .parquet(out)
-    )
+    folder = table.new_folder(version)
+    out = os.path.join(table.root, folder)
+    result.repartitionByRange("athlete_id", "file_id", "line_no").write.mode("errorifexists").parquet(out)
     reasons = invalid.withColumn("merge_version", F.lit(version))
     reasons.withColumn("reject_reason", reject_reason()).drop("start_ts", "end_ts").write.mode("append").parquet(
         os.path.join(table.root, "quarantine")
@@ -140,5 +152,5 @@ def merge_exports(table: MergedTable, new_lines: DataFrame, export_files: DataFr
     new_lines.select("file_id").distinct().withColumn("merge_version", F.lit(version)).write.mode("append").parquet(
         os.path.join(table.root, "merged_files")
     )
-    table.commit(version)
+    table.commit(version, folder)
     return spark.read.parquet(out)

@@ -75,5 +75,5 @@ def predict(model: PipelineModel, titles: DataFrame) -> DataFrame:
 def exercise_category_model(set_log: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Train, store the model at `model_path` for reuse, and predict every title."""
     model = train(labels)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return predict(PipelineModel.load(model_path), set_log)

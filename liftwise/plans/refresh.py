@@ -9,6 +9,7 @@ rows carried over plus the changed athletes' rows recomputed from all of their l
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,32 +33,41 @@ class ResultStore:
         self.spark = spark
         self.root = root
 
-    def version(self) -> int | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(os.path.join(self.root, "commits")).agg(F.max("version").alias("v")).first()
+            return self.spark.read.parquet(os.path.join(self.root, "commits"))
         except AnalysisException:
             return None
+
+    def version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.agg(F.max("version").alias("v")).first()
         return None if row.v is None else int(row.v)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         v = self.version() if version is None else version
-        return self.spark.read.parquet(os.path.join(self.root, f"version={v}", name))
+        folder = self._commits().where(F.col("version") == v).first().folder
+        return self.spark.read.parquet(os.path.join(self.root, folder, name))
 
     def write_version(self, tables: dict[str, DataFrame]) -> int:
+        """Write every table into a fresh folder, then commit it as the next version."""
         v = (self.version() or 0) + 1
+        folder = f"version={v}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(os.path.join(self.root, f"version={v}", name))
-        self.spark.range(1).select(F.lit(v).cast("int").alias("version")).write.mode("append").parquet(
-            os.path.join(self.root, "commits")
-        )
+            df.write.mode("errorifexists").parquet(os.path.join(self.root, folder, name))
+        self.spark.range(1).select(F.lit(v).cast("int").alias("version"), F.lit(folder).alias("folder")).write.mode(
+            "append"
+        ).parquet(os.path.join(self.root, "commits"))
         return v
 
 
 def _stored_sets(store: ResultStore, set_log: DataFrame, rules: list, name: str) -> DataFrame:
     """Prepare the lines once and read them back from Parquet, so the 16 datasets scan
     typed columns instead of each parsing the raw lines again."""
-    path = os.path.join(store.root, "_prepared", name)
-    prepare_sets(set_log, rules).repartitionByRange("athlete_id", "start_time").write.mode("overwrite").parquet(path)
+    path = os.path.join(store.root, "_prepared", f"{name}-{uuid.uuid4().hex[:12]}")
+    prepare_sets(set_log, rules).repartitionByRange("athlete_id", "start_time").write.mode("errorifexists").parquet(path)
     return store.spark.read.parquet(path)
 
 

@@ -14,6 +14,7 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,19 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output to its own folder exactly once: a batch replayed
+    after its output was committed (the `_SUCCESS` marker is there) is skipped, and an
+    attempt that failed before committing left no data files behind."""
+    done = df.sparkSession.read.format("text").load
+    try:
+        done(os.path.join(path, "_SUCCESS"))
+        return
+    except AnalysisException:
+        pass
+    df.write.mode("append").parquet(path)
+
+
 def _run(writer, checkpoint_dir: str) -> None:
     q = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -53,7 +67,7 @@ def run_daily_volume(spark: SparkSession, landing_dir: str, rules: list, out_dir
     daily = valid.groupBy(K, "date").agg(F.sum("volume").alias("volume"))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
+        write_batch_once(df, os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
 
     _run(daily.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
 
@@ -127,7 +141,7 @@ def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, check
                       max_files_per_trigger: int = 8) -> None:
     """Alert whenever an arriving working set beats the heaviest weight seen so far for
     its athlete and exercise. Bests are state per (athlete, exercise); each batch's
-    alerts are written to `alerts/batch_id=<n>`, so a replay rewrites, never repeats."""
+    alerts are written to `alerts/batch_id=<n>`, so a replay is written once, never repeated."""
     ship_package(spark)
     lines = with_parsed_times(landing_stream(spark, landing_dir, max_files_per_trigger))
     working = lines.where(
@@ -141,7 +155,7 @@ def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, check
     )
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, "alerts", f"batch_id={batch_id}"))
+        write_batch_once(df, os.path.join(out_dir, "alerts", f"batch_id={batch_id}"))
 
     _run(alerts.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_dir)
 

@@ -12,7 +12,7 @@ from liftwise.sources import tables
 def test_model_fits_labels_and_is_spelling_invariant(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     labels = tables.read_exercise_labels(spark, folder)
-    path = tempfile.mkdtemp(prefix="model-")
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "model")
     variants = labels.select("exercise_title").unionByName(
         labels.select(F.concat(F.lit("  "), F.upper("exercise_title"), F.lit(" ")).alias("exercise_title"))
     )
