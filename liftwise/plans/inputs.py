@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftwise.operators.merge import newest_file_lines, with_file_rank
 from liftwise.operators.prepare import load_category_rules, prepare_sets
 from liftwise.sources import tables
 
@@ -13,9 +14,12 @@ from liftwise.sources import tables
 class Inputs:
     """The tables below `base_dir`, read once per job; every DataFrame stays lazy."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, dedupe: bool = False):
+        """With `dedupe`, `sets` keeps each session only from its newest export file
+        (overlapping exports otherwise count their sessions once per file)."""
         self.spark = spark
         self.base_dir = base_dir
+        self.dedupe = dedupe
 
     @cached_property
     def set_log(self) -> DataFrame:
@@ -44,7 +48,10 @@ class Inputs:
     @cached_property
     def sets(self) -> DataFrame:
         """Prepared sets without `row_ord` (ties break on file_id, line_no)."""
-        return prepare_sets(self.set_log, self.rules)
+        sets = prepare_sets(self.set_log, self.rules)
+        if self.dedupe:
+            sets = newest_file_lines(with_file_rank(sets, self.export_files)).drop("_file_rank")
+        return sets
 
     @cached_property
     def sets_with_ord(self) -> DataFrame:

@@ -71,3 +71,11 @@ def test_writers_refuse_existing_output(spark, inp):
     with pytest.raises(Exception):
         jobs.overview_report(inp, out)
     assert open(os.path.join(out, "overview", "keep.txt")).read() == "kept"
+
+
+def test_deduplicated_inputs_match_the_merged_table(spark, inp):
+    dedup = Inputs(spark, inp.base_dir, dedupe=True)
+    con = oracle.duck(inp.base_dir)
+    sql = "SELECT athlete_id, count(*) AS n, sum(volume) AS v FROM (" + expected_sql.query("merge_new_exports") + ") GROUP BY 1"
+    got = dedup.sets.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v"))
+    assert not oracle.diff(got, con, sql)
