@@ -30,7 +30,7 @@ def _features(df: DataFrame, title_col: str) -> DataFrame:
     )
 
 
-def training_pipeline(num_features: int = 1 << 16, reg: float = 0.001) -> Pipeline:
+def training_pipeline(num_features: int = 1 << 14, reg: float = 0.001, max_iter: int = 100) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="muscle_group", outputCol="label", stringOrderType="alphabetAsc"),
@@ -40,7 +40,7 @@ def training_pipeline(num_features: int = 1 << 16, reg: float = 0.001) -> Pipeli
             IDF(inputCol="tf_words", outputCol="idf_words"),
             IDF(inputCol="tf_tri", outputCol="idf_tri"),
             VectorAssembler(inputCols=["idf_words", "idf_tri"], outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=reg, maxIter=200),
+            LogisticRegression(family="multinomial", regParam=reg, maxIter=max_iter),
         ]
     )
 
