@@ -380,7 +380,8 @@ def exercise_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.dashboard_documents(Inputs(spark, base_dir).sets)
+    """The sixteen datasets read one stored copy of the prepared sets."""
+    return jobs.run(spark, base_dir, lambda inp, out: documents.dashboard_documents(jobs.stored_sets(inp, out)), "dashboard_documents")
 
 
 def strength_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
