@@ -79,3 +79,19 @@ def test_deduplicated_inputs_match_the_merged_table(spark, inp):
     sql = "SELECT athlete_id, count(*) AS n, sum(volume) AS v FROM (" + expected_sql.query("merge_new_exports") + ") GROUP BY 1"
     got = dedup.sets.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v"))
     assert not oracle.diff(got, con, sql)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, inp):
+    from liftwise.operators.merge import BUCKET, MergedTable, bucket_of, merge_exports
+
+    table = MergedTable(spark, fresh("buckets"), buckets=16)
+    merge_exports(table, inp.set_log, inp.export_files, inp.rules)
+    first = table.owners()
+    one = inp.set_log.select(F.min("athlete_id")).first()[0]
+    again = merge_exports(table, inp.set_log.where(F.col("athlete_id") == one), inp.export_files, inp.rules)
+    after = table.owners()
+    changed = {b for b in after if after[b] != first.get(b)}
+    expected = {r[0] for r in inp.set_log.where(F.col("athlete_id") == one).select(bucket_of(16)).distinct().collect()}
+    assert changed == expected
+    assert BUCKET not in again.columns
+    assert not oracle.diff(again.select(*MERGED_COLUMNS), oracle.duck(inp.base_dir), expected_sql.query("merge_new_exports"))
