@@ -1,9 +1,10 @@
 """Refresh stored per-athlete results after new export files land.
 
 Every per-athlete dataset depends only on that athlete's sets, so after new lines land
-only the athletes who own them need recomputing. The store keeps each dataset as
-numbered versions; a refresh writes a new version made of the untouched athletes'
-rows carried over plus the changed athletes' rows recomputed from all of their lines.
+only the athletes who own them need recomputing. The store keeps each dataset split
+into athlete buckets; a refresh recomputes the buckets of the changed athletes from all
+of their lines, writes them into a fresh folder and commits them, and every other
+bucket stays where it is.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.operators import documents
+from liftwise.operators.merge import BUCKET, bucket_of
 from liftwise.operators.prepare import prepare_sets
 
 K = "athlete_id"
@@ -27,11 +29,14 @@ def per_athlete_datasets(sets: DataFrame) -> dict[str, DataFrame]:
 
 
 class ResultStore:
-    """Versioned per-athlete result tables under one folder."""
+    """Per-athlete result tables in athlete buckets, with a commit log of
+    (version, dataset, bucket, folder) rows; a dataset's current rows are, for each
+    bucket, those of the latest version that wrote it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -43,23 +48,45 @@ class ResultStore:
         commits = self._commits()
         if commits is None:
             return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row.v is None else int(row.v)
-
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        folder = self._commits().where(F.col("version") == v).first().folder
-        return self.spark.read.parquet(os.path.join(self.root, folder, name))
-
-    def write_version(self, tables: dict[str, DataFrame]) -> int:
-        """Write every table into a fresh folder, then commit it as the next version."""
+        v = commits.agg(F.max("version").alias("v")).first().v
+        return None if v is None else int(v)
+
+    def datasets(self) -> list[str]:
+        """Names of the stored datasets (a handful, one per dashboard table)."""
+        return sorted(r.dataset for r in self._commits().select("dataset").distinct().collect())
+
+    def read(self, name: str) -> DataFrame:
+        commits = self._commits().where(F.col("dataset") == name)
+        owners = commits.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder")).collect()
+        by_folder: dict[str, list[int]] = {}
+        for r in owners:
+            by_folder.setdefault(r.folder, []).append(int(r.bucket))
+        out = None
+        for folder, ks in sorted(by_folder.items()):
+            part = self.spark.read.parquet(os.path.join(self.root, folder, name)).where(F.col(BUCKET).isin(*ks))
+            out = part if out is None else out.unionByName(part)
+        return out.drop(BUCKET)
+
+    def write_version(self, tables: dict[str, DataFrame], buckets: list[int]) -> int:
+        """Write the given buckets of every table into a fresh folder, then commit."""
         v = (self.version() or 0) + 1
         folder = f"version={v}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(os.path.join(self.root, folder, name))
-        self.spark.range(1).select(F.lit(v).cast("int").alias("version"), F.lit(folder).alias("folder")).write.mode(
-            "append"
-        ).parquet(os.path.join(self.root, "commits"))
+            (
+                df.withColumn(BUCKET, bucket_of(self.buckets))
+                .repartition(BUCKET)
+                .write.mode("errorifexists")
+                .partitionBy(BUCKET)
+                .parquet(os.path.join(self.root, folder, name))
+            )
+        pairs = [(name, b) for name in tables for b in buckets]
+        rows = self.spark.range(len(pairs)).select(
+            F.lit(v).cast("int").alias("version"),
+            F.element_at(F.array(*[F.lit(n) for n, _ in pairs]), (F.col("id") + 1).cast("int")).alias("dataset"),
+            F.element_at(F.array(*[F.lit(b) for _, b in pairs]), (F.col("id") + 1).cast("int")).alias("bucket"),
+            F.lit(folder).alias("folder"),
+        )
+        rows.write.mode("append").parquet(os.path.join(self.root, "commits"))
         return v
 
 
@@ -74,26 +101,24 @@ def _stored_sets(store: ResultStore, set_log: DataFrame, rules: list, name: str)
 def build_all(store: ResultStore, set_log: DataFrame, rules: list) -> int:
     """Compute every dataset for every athlete and store it as a new version."""
     sets = _stored_sets(store, set_log, rules, "all")
-    return store.write_version(per_athlete_datasets(sets))
+    return store.write_version(per_athlete_datasets(sets), list(range(store.buckets)))
 
 
 def refresh_changed_athletes(store: ResultStore, set_log: DataFrame, new_lines: DataFrame, rules: list) -> DataFrame:
-    """Recompute only the athletes owning `new_lines` (with all of their lines in
-    `set_log`, which already includes the new ones) and replace just their rows.
+    """Recompute the buckets of the athletes owning `new_lines` (from all of their lines
+    in `set_log`, which already includes the new ones) and commit just those buckets.
     Returns (dataset, replaced_rows, total_rows) for the new version."""
+    touched = sorted(int(r[0]) for r in new_lines.select(bucket_of(store.buckets)).distinct().collect())
     changed = new_lines.select(K).distinct()
-    previous = store.version()
-    changed_sets = _stored_sets(store, set_log.join(changed, K, "left_semi"), rules, f"changed-{previous}")
-    tables = {}
-    for name, fresh in per_athlete_datasets(changed_sets).items():
-        kept = store.read(name, previous).join(changed, K, "left_anti")
-        tables[name] = kept.unionByName(fresh.select(*kept.columns))
-    v = store.write_version(tables)
+    if touched:
+        in_buckets = set_log.where(bucket_of(store.buckets).isin(*touched))
+        sets = _stored_sets(store, in_buckets, rules, "changed")
+        store.write_version(per_athlete_datasets(sets), touched)
     flagged = changed.withColumn("_changed", F.lit(1))
     out = None
-    for name in tables:
+    for name in store.datasets():
         row = (
-            store.read(name, v)
+            store.read(name)
             .join(flagged, K, "left")
             .agg(F.count("_changed").alias("replaced_rows"), F.count(F.lit(1)).alias("total_rows"))
             .select(F.lit(name).alias("dataset"), "replaced_rows", "total_rows")
