@@ -35,6 +35,43 @@ def read_exports(spark: SparkSession, path: str, athlete_id: int | None = None,
     return to_lines(raw, athlete_id)
 
 
+def header_layouts(spark: SparkSession, path: str, glob: str = "*.csv") -> dict[str, list[str]]:
+    """Group the export files below `path` by their header line.
+
+    The first line of every file is its header (header names hold no line breaks). The
+    result maps each distinct header to its files (the same file list that Spark's file
+    index holds on the driver); it has one entry per layout."""
+    lines = (
+        spark.read.option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("pos"), "value")
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "pos").alias("header")).withColumn(
+        "file", F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    )
+    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {r.header: list(r.files) for r in layouts.collect()}
+
+
+def read_export_folder(spark: SparkSession, path: str, athlete_id: int | None = None, glob: str = "*.csv") -> DataFrame:
+    """Every export below `path`, whatever its column order or set of columns: files are
+    read once per header layout, bound by name and combined by name."""
+    frames = []
+    for files in header_layouts(spark, path, glob).values():
+        raw = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .csv(files)
+            .select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"))
+        )
+        frames.append(to_lines(raw, athlete_id))
+    if not frames:
+        raise ValueError(f"no export files matching {glob!r} below {path}")
+    return union_exports(*frames)
+
+
 def to_lines(raw: DataFrame, athlete_id: int | None = None) -> DataFrame:
     """Bind a raw CSV frame (string columns plus `_path`, `_mtime`) to set_log's schema.
 

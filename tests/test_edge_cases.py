@@ -183,3 +183,20 @@ def test_date_pages(sets):
     assert first == ["2025-10-02", "2025-07-07", "2025-03-31"]
     assert timeline.page_dates(dates, 5, 3).count() == 0
     assert {r.label for r in dates.collect()} >= {"Oct 02, 2025", "Jan 06, 2025"}
+
+
+def test_folder_with_mixed_layouts(spark):
+    folder = tempfile.mkdtemp(prefix="mixed-")
+    with open(os.path.join(folder, "full.csv"), "w") as f:
+        f.write(EDGE_CSV)
+    # made-up export with reordered columns, no notes column and a note-free layout
+    with open(os.path.join(folder, "Dec 3, 2025.csv"), "w") as f:
+        f.write("reps,weight_lbs,set_type,set_index,exercise_title,end_time,start_time,title\n"
+                '8,60,normal,0,Pull Up,"8 Jul 2025, 08:05","8 Jul 2025, 07:05",Pull\n'
+                '6,65,normal,1,Pull Up,"8 Jul 2025, 08:05","8 Jul 2025, 07:05",Pull\n')
+    lines = csv_exports.read_export_folder(spark, folder, athlete_id=3)
+    assert lines.count() == 13
+    short = lines.where(F.col("title") == "Pull").orderBy("line_no").collect()
+    assert [(r.line_no, r.weight_lbs, r.reps, r.exercise_notes) for r in short] == [(1, 60.0, 8, None), (2, 65.0, 6, None)]
+    r = one(summary.overall_totals(prepare.prepare_sets(lines, RULES)))
+    assert r.total_sets == 13 and r.total_volume == 6985.0 + 60 * 8 + 65 * 6
