@@ -151,43 +151,81 @@ def explode_findings(base: DataFrame, fired: Column, default: str) -> DataFrame:
     return base.select(K, F.explode(chosen).alias("f")).select(K, "f.code", "f.subject", "f.value")
 
 
+def athlete_year_profile(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Per athlete with rows in the report year, in one aggregation: period volumes,
+    balance ratios, the share of each major category, and the later period's
+    workouts per week (null without later rows)."""
+    rows = report_year(sets, year)
+    later = F.col("period") == LATER
+    cat = F.col("category")
+    g = rows.groupBy(K).agg(
+        F.sum("volume").alias("total_volume"),
+        F.sum(F.when(F.col("period") == Q1, F.col("volume")).otherwise(0.0)).alias("_q1"),
+        F.sum(F.when(later, F.col("volume")).otherwise(0.0)).alias("_later"),
+        _vol_in(config.PUSH_CATEGORIES).alias("_push"),
+        _vol_in(config.PULL_CATEGORIES).alias("_pull"),
+        _vol_in(config.UPPER_CATEGORIES).alias("_upper"),
+        _vol_in(config.LOWER_CATEGORIES).alias("_lower"),
+        *[F.sum(F.when(cat == c, F.col("volume"))).alias(f"_v_{c}") for c in config.MAJOR_CATEGORIES],
+        F.count_if(later).alias("_n_later"),
+        F.count_distinct(F.when(later, F.col("title"))).alias("_w_later"),
+        (F.datediff(F.max(F.when(later, F.col("date"))), F.min(F.when(later, F.col("date")))) / F.lit(7.0)).alias("_weeks_later"),
+    )
+    shares = F.array(
+        *[
+            F.when(
+                F.col(f"_v_{c}").isNotNull(),
+                F.struct(F.lit(c).alias("category"), (C.safe_div(F.col(f"_v_{c}"), F.col("total_volume")) * 100.0).alias("percentage")),
+            )
+            for c in config.MAJOR_CATEGORIES
+        ]
+    )
+    return g.select(
+        K,
+        "total_volume",
+        C.pct_change(F.col("_later"), F.col("_q1")).alias("volume_change_pct"),
+        C.ratio(F.col("_push"), F.col("_pull")).alias("push_pull"),
+        C.ratio(F.col("_upper"), F.col("_lower")).alias("upper_lower"),
+        F.array_compact(shares).alias("major_shares"),
+        F.when(F.col("_n_later") > 0, C.ratio(F.col("_w_later").cast("double"), F.col("_weeks_later"))).alias("later_per_week"),
+    )
+
+
 def strength_findings(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
-    athletes = report_year(sets, year).select(K).distinct()
+    """Strengths of the report year: strong 1RM progression, volume growth, balanced
+    push and pull, consistent later frequency; `steady_training` when none applies."""
+    prof = athlete_year_profile(sets, year)
     summ = strength.improvement_summary(strength.pr_comparison(sets, year)).select(K, "avg_gain_pct")
-    vol = period_volume_change(sets, year).select(K, "volume_change_pct")
-    ratios = _year_ratios(sets, year).select(K, "push_pull")
-    freq = timeline.training_frequency(sets, year).where(F.col("period") == LATER).select(K, F.col("per_week"))
-    base = athletes.join(summ, K, "left").join(vol, K, "left").join(ratios, K, "left").join(freq, K, "left")
+    base = prof.join(summ, K, "left")
     none = F.lit(None)
     lo, hi = config.BALANCED_PUSH_PULL
     rules = [
         ("strong_progression", F.col("avg_gain_pct") > config.STRONG_PROGRESSION_PCT, none, F.col("avg_gain_pct")),
         ("volume_growth", F.col("volume_change_pct") > config.VOLUME_GROWTH_PCT, none, F.col("volume_change_pct")),
         ("balanced_push_pull", F.col("push_pull").between(lo, hi), none, F.col("push_pull")),
-        ("consistent_frequency", F.col("per_week") >= config.CONSISTENT_PER_WEEK, none, F.col("per_week")),
+        ("consistent_frequency", F.col("later_per_week") >= config.CONSISTENT_PER_WEEK, none, F.col("later_per_week")),
     ]
     fired = F.array_compact(F.array(*[finding(*r) for r in rules]))
     return explode_findings(base, fired, "steady_training").select(K, "code", "value")
 
 
 def improvement_findings(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
-    athletes = report_year(sets, year).select(K).distinct()
-    ratios = _year_ratios(sets, year)
+    """What to improve: pull or lower-body volume, stagnating exercises, and each major
+    category under the undertrained share; `keep_course` when none applies."""
+    prof = athlete_year_profile(sets, year)
     summ = strength.improvement_summary(strength.pr_comparison(sets, year)).select(K, "improved", "stagnant")
-    under = undertrained_categories(sets, year).groupBy(K).agg(
-        F.collect_list(
-            F.struct(F.lit("undertrained").alias("code"), F.col("category").alias("subject"), F.col("percentage").alias("value"))
-        ).alias("_under")
-    )
-    base = athletes.join(ratios, K, "left").join(summ, K, "left").join(under, K, "left")
+    base = prof.join(summ, K, "left")
     none = F.lit(None)
     rules = [
         ("needs_pull", F.col("push_pull") > config.PUSH_PULL_HIGH, none, F.col("push_pull")),
         ("needs_lower", F.col("upper_lower") > config.UPPER_LOWER_HIGH, none, F.col("upper_lower")),
         ("address_stagnation", F.col("stagnant") > config.STAGNATION_SHARE * F.col("improved"), none, F.col("stagnant")),
     ]
-    empty = F.array().cast(FINDING_TYPE)
-    fired = F.concat(F.array_compact(F.array(*[finding(*r) for r in rules])), F.coalesce(F.col("_under"), empty))
+    under = F.transform(
+        F.filter(F.col("major_shares"), lambda e: e["percentage"] < config.UNDERTRAINED_PCT),
+        lambda e: F.struct(F.lit("undertrained").alias("code"), e["category"].alias("subject"), e["percentage"].alias("value")),
+    )
+    fired = F.concat(F.array_compact(F.array(*[finding(*r) for r in rules])), under)
     return explode_findings(base, fired, "keep_course")
 
 
@@ -214,14 +252,41 @@ def rep_range_mix(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
     )
 
 
-def period_changes(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
-    bt = timeline.bucket_totals(report_year(sets, year), year).where(F.col("grain") == "period").select(
-        K, F.col("bucket").alias("period"), "volume", "avg_volume_per_workout", F.col("sets").cast("double").alias("sets")
+def period_metrics(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """The six period metrics of the report year in one scan: rows are first reduced to
+    sessions (athlete, period, title, date), then sessions to periods."""
+    normal = strength.is_normal()
+    per_session = report_year(sets, year).groupBy(K, "period", "title", "date").agg(
+        F.sum("volume").alias("volume"),
+        F.count("set_index").alias("sets"),
+        F.sum(F.when(normal, F.col("weight_lbs"))).alias("normal_weight"),
+        F.count_if(normal).alias("normal_sets"),
+        F.min_by("workout_duration", F.struct("file_id", "line_no")).alias("length"),
+    )
+    per = per_session.groupBy(K, "period").agg(
+        F.sum("volume").alias("volume"),
+        F.count_distinct("title").alias("workouts"),
+        F.sum("sets").cast("double").alias("sets"),
+        (F.datediff(F.max("date"), F.min("date")) / F.lit(7.0)).alias("weeks"),
+        F.sum("normal_weight").alias("_w"),
+        F.sum("normal_sets").alias("_n"),
+        F.avg("length").alias("session_minutes"),
     )
-    freq = timeline.training_frequency(sets, year).select(K, "period", F.col("per_week").alias("workouts_per_week"))
-    inten = period_intensity(sets, year).select(K, "period", "avg_weight")
-    mins = timeline.avg_session_minutes(sets, year).select(K, "period", F.col("minutes").alias("session_minutes"))
-    per = bt.join(freq, [K, "period"], "left").join(inten, [K, "period"], "left").join(mins, [K, "period"], "left")
+    return per.select(
+        K, "period", "volume",
+        C.safe_div(F.col("volume"), F.col("workouts")).alias("avg_volume_per_workout"),
+        "sets",
+        C.ratio(F.col("workouts").cast("double"), F.col("weeks")).alias("workouts_per_week"),
+        F.coalesce(C.safe_div(F.col("_w"), F.col("_n")), F.lit(0.0)).alias("avg_weight"),
+        "session_minutes",
+    )
+
+
+def period_changes(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """First-quarter against later values of six metrics, for athletes with rows in both
+    periods; a non-positive first-quarter value gives 0 for volume, frequency and session
+    length and no change for the others."""
+    per = period_metrics(sets, year)
     metrics = ["volume", "avg_volume_per_workout", "sets", "workouts_per_week", "avg_weight", "session_minutes"]
     wide = per.groupBy(K).agg(
         F.count(F.lit(1)).alias("_periods"),
@@ -232,10 +297,7 @@ def period_changes(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame
     def metric_row(m: str) -> Column:
         q1 = F.col(f"{m}__{Q1}")
         later = F.col(f"{m}__{LATER}")
-        if m == "avg_weight":
-            q1, later = F.coalesce(q1, F.lit(0.0)), F.coalesce(later, F.lit(0.0))
-        base_ok = q1 > 0
-        change = F.when(base_ok, (later - q1) / q1 * 100.0)
+        change = F.when(q1 > 0, (later - q1) / q1 * 100.0)
         if m in zero_when_no_base:
             change = change.otherwise(F.lit(0.0))
         return F.struct(F.lit(m).alias("metric"), q1.cast("double").alias("q1"), later.cast("double").alias("later"), change.alias("change_pct"))
