@@ -72,3 +72,22 @@ def test_slices_and_date_window(spark):
     assert filters.date_window(df, "2025-01-06", "2025-02-01").count() == 2
     with pytest.raises(ValueError):
         filters.slice_sets(df, weight=1)
+
+
+def test_transforms_compose_to_the_prepared_columns(spark):
+    from liftwise.functions import transforms as T
+
+    rows = [("Push", "7 Jul 2025, 07:05", "7 Jul 2025, 08:05", "Bench Press (Barbell)", None, 150.0, 12),
+            ("Push", "7 Jan 2025, 07:05", "7 Jan 2025, 07:35", "Plank", None, float("nan"), None)]
+    df = spark.createDataFrame(rows, "title string, start_time string, end_time string, exercise_title string, exercise_notes string, weight_lbs double, reps int")
+    out = (
+        df.transform(T.parse_times).transform(T.fill_missing).transform(T.with_volume).transform(T.with_duration)
+        .transform(T.with_calendar).transform(T.with_quarter).transform(T.with_period)
+        .transform(lambda d: T.with_category(d, [(1, "Chest", "bench press"), (2, "Core", "plank")]))
+        .transform(T.with_1rm).transform(T.with_epley_1rm).transform(T.with_rep_range).transform(T.with_slug)
+    )
+    got = {r.exercise_title: r for r in out.collect()}
+    bench, plank = got["Bench Press (Barbell)"], got["Plank"]
+    assert (bench.volume, bench.workout_duration, bench.quarter, bench.period, bench.category) == (1800.0, 60.0, "Q3", "Later", "Chest")
+    assert (bench.estimated_1rm, bench.epley_1rm, bench.rep_range, bench.slug) == (210.0, 210.0, "Moderate (6-12)", "bench_press_barbell")
+    assert (plank.weight_lbs, plank.reps, plank.exercise_notes, plank.period, plank.month) == (0.0, 0, "", "Q1", "2025-01")
