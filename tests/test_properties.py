@@ -70,3 +70,21 @@ def test_row_ord_is_a_dense_position(inputs):
     ps = prepare.prepare_sets(set_log, rules, with_ord=True)
     g = ps.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"), F.max("row_ord").alias("mx"), F.count_distinct("row_ord").alias("d"))
     assert all(r.n == r.mx == r.d for r in g.collect())
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, zone):
+    import oracle
+    from liftwise.operators import expected_sql
+    from liftwise.plans import queries as Q
+
+    folder = os.path.join(data_dir, "odd")
+    con = oracle.duck(folder)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for name in ("load_exports", "sessions", "training_dates", "export_quality_report"):
+            problems = oracle.diff(getattr(Q, name)(spark, folder), con, expected_sql.query(name))
+            assert not problems, name + "\n" + "\n".join(problems)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
