@@ -25,6 +25,7 @@ def _vol_in(cats: tuple[str, ...]) -> Column:
 
 
 def category_share_shift(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Change in each muscle group's share of volume from the first quarter to later."""
     shares = category_share(report_year(sets, year), ("period",))
     g = shares.groupBy(K, "category").agg(
         F.max(F.when(F.col("period") == Q1, F.lit(1))).alias("_in_q1"),
@@ -38,6 +39,7 @@ def category_share_shift(sets: DataFrame, year: int = config.REPORT_YEAR) -> Dat
 
 
 def focus_shifts(shift: DataFrame, points: float = config.FOCUS_SHIFT_POINTS) -> DataFrame:
+    """Muscle groups whose share moved by more than three points, largest first."""
     moved = shift.where(F.abs(F.col("change")) > points)
     r = top_n(moved, [K], [F.desc(F.abs(F.col("change"))), F.asc("category")], None)
     return r.select(
@@ -58,6 +60,7 @@ def scope_volumes(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
 
 
 def balance_verdicts(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Push-to-pull and upper-to-lower ratios for the report year and each period, with verdicts."""
     v = scope_volumes(sets, year)
     pp = C.ratio(F.col("push"), F.col("pull"))
     ul = C.ratio(F.col("upper"), F.col("lower"))
@@ -71,6 +74,7 @@ def balance_verdicts(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFra
 
 
 def undertrained_categories(sets: DataFrame, year: int = config.REPORT_YEAR, floor: float = config.UNDERTRAINED_PCT) -> DataFrame:
+    """Major muscle groups under 15 percent of the report-year volume."""
     shares = category_share(report_year(sets, year))
     return shares.where(F.col("category").isin(*config.MAJOR_CATEGORIES) & (F.col("percentage") < floor)).select(
         K, "category", "volume", "percentage"
@@ -78,6 +82,7 @@ def undertrained_categories(sets: DataFrame, year: int = config.REPORT_YEAR, flo
 
 
 def volume_regression(sets: DataFrame, prev_q: str = "Q3", cur_q: str = "Q4", year: int = config.REPORT_YEAR) -> DataFrame:
+    """Verdict on the volume change from the third to the fourth quarter."""
     rows = report_year(sets, year).where(F.col("quarter").isin(prev_q, cur_q))
     prev, cur = F.col("quarter") == prev_q, F.col("quarter") == cur_q
     g = rows.groupBy(K).agg(
@@ -109,6 +114,7 @@ def top_category(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
 
 
 def highlights(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Strongest improvement, most-trained muscle group and volume trend of the report year."""
     best = strength.top_improvers(strength.pr_comparison(sets, year), 1).select(
         K, F.col("exercise_title").alias("best_exercise"), F.col("gain_pct").alias("best_gain_pct")
     )
@@ -234,12 +240,14 @@ def normal_sets_in_year(sets: DataFrame, year: int) -> DataFrame:
 
 
 def period_intensity(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Mean weight and reps of normal sets per period of the report year."""
     return normal_sets_in_year(sets, year).groupBy(K, "period").agg(
         F.count(F.lit(1)).alias("sets"), F.avg("weight_lbs").alias("avg_weight"), F.avg("reps").alias("avg_reps")
     )
 
 
 def rep_range_mix(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Share of normal sets in heavy, moderate and high rep ranges per period."""
     rows = normal_sets_in_year(sets, year).withColumn("rep_range", C.rep_range(F.col("reps")))
     labels = [label for _, label in config.REP_RANGES] + [config.REP_RANGE_TOP]
     g = rows.groupBy(K, "period").agg(
@@ -308,6 +316,7 @@ def period_changes(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame
 
 
 def exercise_turnover(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Each report-year exercise classed as new, dropped or common between periods."""
     g = report_year(sets, year).groupBy(K, "exercise_title").agg(
         F.max((F.col("period") == Q1).cast("int")).alias("_q1"),
         F.max((F.col("period") == LATER).cast("int")).alias("_later"),
@@ -317,6 +326,7 @@ def exercise_turnover(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFr
 
 
 def exercise_variety(turnover: DataFrame) -> DataFrame:
+    """Distinct exercises per period and how many are new or dropped."""
     s = F.col("status")
     return turnover.groupBy(K).agg(
         F.count_if(s.isin("common", "dropped")).alias("q1"),

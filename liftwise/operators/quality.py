@@ -11,6 +11,7 @@ from liftwise.session import ensure_checkpoint_dir
 
 
 def export_quality_report(set_log: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Per landed file: lines, invalid and repeated lines, sessions and a health status."""
     lines = with_parsed_times(set_log).withColumn("_valid", is_valid_line())
     valid = F.col("_valid")
     per_file = lines.groupBy("file_id").agg(
@@ -77,6 +78,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def export_overlap_groups(set_log: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Groups of each athlete's export files that share sessions, transitively."""
     nodes = export_files.select(F.col("file_id").alias("node"))
     comp = connected_components(nodes, session_links(set_log))
     groups = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_files"))

@@ -40,6 +40,7 @@ def family_sets(sets: DataFrame, families: tuple[str, ...] = config.LIFT_FAMILIE
 
 
 def big_three_stats(sets: DataFrame) -> DataFrame:
+    """Statistics of the bench press, squat and deadlift families, zeros for a lift never done."""
     stats = big_three_sets(sets).groupBy(K, "lift").agg(
         F.count(F.lit(1)).alias("sets"),
         F.avg("weight_lbs").alias("avg_weight"),
@@ -61,6 +62,7 @@ def big_three_stats(sets: DataFrame) -> DataFrame:
 
 
 def big_three_progress(sets: DataFrame) -> DataFrame:
+    """Daily weight, reps and volume series of the bench press, squat and deadlift families."""
     return big_three_sets(sets).groupBy(K, "lift", "date").agg(
         F.avg("weight_lbs").alias("avg_weight"),
         F.max("weight_lbs").alias("max_weight"),
@@ -201,6 +203,7 @@ def goal_clock(as_of: str = config.GOAL_AS_OF) -> tuple[Column, Column]:
 
 def goal_progress(sets: DataFrame, factor: float = config.GOAL_FACTOR, as_of: str = config.GOAL_AS_OF,
                   lifts: tuple[str, ...] = config.MAIN_LIFTS, recency: str = "time") -> DataFrame:
+    """Progress of each main lift toward a 20 percent 1RM gain over its baseline, with the year clock."""
     rows = main_lift_rows(sets, lifts)
     g = goal_baseline(rows).join(recent_best(rows, recency=recency), [K, "lift"])
     base, cur = F.col("baseline_1rm"), F.col("current_1rm")
@@ -223,6 +226,7 @@ def goal_progress(sets: DataFrame, factor: float = config.GOAL_FACTOR, as_of: st
 
 
 def lift_monthly_max(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Report-year monthly top weight and 1RM of seven lift families over working sets."""
     rows = family_sets(working_sets(report_year(sets, year)))
     return rows.groupBy(K, "lift", "month").agg(
         F.max("weight_lbs").alias("max_weight"), F.max("estimated_1rm").alias("max_1rm")
@@ -230,6 +234,7 @@ def lift_monthly_max(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFra
 
 
 def lift_gain(monthly: DataFrame) -> DataFrame:
+    """Change in 1RM from the first to the last month of the report year per lift family."""
     g = monthly.groupBy(K, "lift").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
@@ -244,6 +249,7 @@ def lift_gain(monthly: DataFrame) -> DataFrame:
 
 
 def quarter_1rm_change(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Report-year quarterly best 1RM of bench press, squat and deadlift, with the change."""
     rows = family_sets(working_sets(report_year(sets, year)), config.QUARTER_LIFTS)
     q = rows.groupBy(K, "lift", "quarter").agg(F.max("estimated_1rm").alias("max_1rm"))
     prev = F.lag("max_1rm").over(Window.partitionBy(K, "lift").orderBy("quarter"))
@@ -256,6 +262,7 @@ def quarter_1rm_change(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataF
 
 
 def lift_regression(sets: DataFrame, prev_q: str = "Q3", cur_q: str = "Q4", year: int = config.REPORT_YEAR) -> DataFrame:
+    """Third-to-fourth-quarter verdict per big-three lift in the report year."""
     both = (
         report_year(sets, year)
         .where(F.col("quarter").isin(prev_q, cur_q))
@@ -306,6 +313,7 @@ def pr_comparison(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
 
 
 def improvement_summary(comparison: DataFrame) -> DataFrame:
+    """How many exercises improved or stagnated between periods, and the mean gain."""
     s = comparison.groupBy(K).agg(
         F.count_if(F.col("gain") > 0).alias("improved"),
         F.count_if(F.col("gain") <= 0).alias("stagnant"),
@@ -319,21 +327,25 @@ def improvement_summary(comparison: DataFrame) -> DataFrame:
 
 
 def top_improvers(comparison: DataFrame, n: int = config.IMPROVERS_N) -> DataFrame:
+    """Each athlete's ten exercises with the largest percentage 1RM gain between periods."""
     r = top_n(comparison, [K], [F.desc("gain_pct"), F.asc("exercise_title")], n)
     return r.select(K, F.col("rank").cast("int"), "exercise_title", "gain_pct", "gain")
 
 
 def stagnant_exercises(comparison: DataFrame, n: int = config.STAGNANT_N) -> DataFrame:
+    """The five mildest non-improving exercises per athlete between periods."""
     r = top_n(comparison.where(F.col("gain") <= 0), [K], [F.desc("gain_pct"), F.asc("exercise_title")], n)
     return r.select(K, F.col("rank").cast("int"), "exercise_title", "gain_pct")
 
 
 def worst_regressions(comparison: DataFrame, n: int = config.REGRESSIONS_N) -> DataFrame:
+    """Up to three lowest-ranked exercises per athlete, kept when they did not improve."""
     r = top_n(comparison, [K], [F.asc("gain_pct"), F.desc("exercise_title")], n, rank_col="rank_from_bottom")
     return r.where(F.col("gain") <= 0).select(K, F.col("rank_from_bottom").cast("int"), "exercise_title", "gain_pct")
 
 
 def focus_areas(comparison: DataFrame, keep_n: int = config.KEEP_N) -> DataFrame:
+    """Exercises to keep (top improvers) and to work on (worst regressions)."""
     keep = top_improvers(comparison, keep_n).select(
         K, F.lit("keep").alias("code"), F.col("rank").alias("position"), "exercise_title", "gain_pct"
     )
@@ -344,10 +356,12 @@ def focus_areas(comparison: DataFrame, keep_n: int = config.KEEP_N) -> DataFrame
 
 
 def exercise_records(sets: DataFrame) -> DataFrame:
+    """Heaviest weight and most reps per athlete and exercise, taken independently."""
     return sets.groupBy(K, "exercise_title").agg(F.max("weight_lbs").alias("max_weight"), F.max("reps").alias("max_reps"))
 
 
 def strength_records(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Report-year working-set records per exercise: top weight, best 1RM, volume and sets."""
     return working_sets(report_year(sets, year)).groupBy(K, "exercise_title").agg(
         F.max("weight_lbs").alias("max_weight"),
         F.max("estimated_1rm").alias("max_1rm"),
@@ -357,11 +371,13 @@ def strength_records(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFra
 
 
 def best_volume_day(sets: DataFrame) -> DataFrame:
+    """Each exercise's highest-volume day per athlete."""
     daily = sets.groupBy(K, "exercise_title", "date").agg(F.sum("volume").alias("volume"))
     return top_n(daily, [K, "exercise_title"], [F.desc("volume"), F.asc("date")], 1).select(K, "exercise_title", "date", "volume")
 
 
 def record_leaderboard(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Leaderboards of each athlete's exercises by weight, reps, best day and 1RM."""
     rec = exercise_records(sets)
     boards = [
         (rec.select(K, "exercise_title", F.col("max_weight").cast("double").alias("value")), "max_weight", 10),

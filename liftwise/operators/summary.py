@@ -38,6 +38,7 @@ def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int | Non
 
 
 def overall_totals(sets: DataFrame) -> DataFrame:
+    """Distinct exercises, sets and volume per athlete over the whole log."""
     return sets.groupBy(K).agg(
         F.count_distinct("exercise_title").alias("total_exercises"),
         F.count(F.lit(1)).alias("total_sets"),
@@ -46,10 +47,12 @@ def overall_totals(sets: DataFrame) -> DataFrame:
 
 
 def exercise_stats(sets: DataFrame) -> DataFrame:
+    """Per athlete and exercise: sets, mean and top weight and reps, total and mean volume."""
     return sets.groupBy(K, "exercise_title").agg(*stats_aggs(), F.avg("volume").alias("avg_volume"))
 
 
 def category_stats(sets: DataFrame) -> DataFrame:
+    """Per athlete and muscle group: sets, mean and top weight and reps, total and mean volume."""
     return sets.groupBy(K, "category").agg(*stats_aggs(), F.avg("volume").alias("avg_volume"))
 
 
@@ -62,6 +65,7 @@ def category_share(sets: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def category_ranking(sets: DataFrame) -> DataFrame:
+    """Muscle groups ranked per athlete by sets, volume, mean weight and mean reps."""
     stats = category_stats(sets)
     metrics = ["sets", "total_volume", "avg_weight", "avg_reps"]
     long = stats.select(
@@ -80,17 +84,20 @@ def exercise_volume(sets: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def top_exercises_by_volume(sets: DataFrame, n: int = config.TOP_VOLUME_N) -> DataFrame:
+    """Each athlete's ten exercises with the most volume."""
     ranked = top_n(exercise_volume(sets), [K], [F.desc("volume"), F.asc("exercise_title")], n)
     return ranked.select(K, F.col("rank").cast("int"), "exercise_title", "volume")
 
 
 def top_exercises_by_frequency(sets: DataFrame, n: int = config.TOP_FREQUENCY_N) -> DataFrame:
+    """Each athlete's ten exercises with the most sets."""
     counts = sets.groupBy(K, "exercise_title").agg(F.count(F.lit(1)).alias("sets"))
     ranked = top_n(counts, [K], [F.desc("sets"), F.asc("exercise_title")], n)
     return ranked.select(K, F.col("rank").cast("int"), "exercise_title", "sets")
 
 
 def top_exercises_per_category(sets: DataFrame, n: int = config.TOP_PER_CATEGORY_N) -> DataFrame:
+    """Each athlete's ten highest-volume exercises per muscle group, with statistics."""
     stats = sets.groupBy(K, "category", "exercise_title").agg(*stats_aggs())
     ranked = top_n(stats, [K, "category"], [F.desc("total_volume"), F.asc("exercise_title")], n)
     return ranked.select(
@@ -107,10 +114,12 @@ def exercises_in_category(sets: DataFrame, category: str, n: int = config.TOP_PE
 
 
 def daily_set_counts(sets: DataFrame) -> DataFrame:
+    """Sets logged per athlete and training day."""
     return sets.groupBy(K, "date").agg(F.count(F.lit(1)).alias("sets"))
 
 
 def daily_volume(sets: DataFrame) -> DataFrame:
+    """Volume per athlete and training day."""
     return sets.groupBy(K, "date").agg(F.sum("volume").alias("volume"))
 
 

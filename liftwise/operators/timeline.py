@@ -114,6 +114,7 @@ def first_session_lengths(sets: DataFrame) -> DataFrame:
 
 
 def avg_session_minutes(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Mean session length per period of the report year, from each session's first logged length."""
     lengths = first_session_lengths(report_year(sets, year))
     return lengths.groupBy(K, "period").agg(F.count(F.lit(1)).alias("sessions"), F.avg("length").alias("minutes"))
 
@@ -128,6 +129,7 @@ def training_frequency(sets: DataFrame, year: int = config.REPORT_YEAR, count_by
 
 
 def log_overview(sets: DataFrame, year: int = config.REPORT_YEAR, count_by: str = "title") -> DataFrame:
+    """One-line summary of each athlete's report year."""
     o = report_year(sets, year).groupBy(K).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -164,6 +166,7 @@ def page_dates(dates: DataFrame, index: int = 0, days: int = 3) -> DataFrame:
 
 
 def quarter_volume_change(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Report-year volume per quarter and its change from the previous quarter with data."""
     q = report_year(sets, year).groupBy(K, "quarter").agg(F.sum("volume").alias("volume"))
     prev = F.lag("volume").over(Window.partitionBy(K).orderBy("quarter"))
     return q.withColumn("change_pct", C.safe_div(F.col("volume") - prev, prev) * 100.0)
@@ -211,6 +214,7 @@ def summary_for_month(summary: DataFrame, month: str | None = None, as_of: str |
 
 
 def top_exercises_per_bucket(sets: DataFrame, year: int = config.REPORT_YEAR) -> DataFrame:
+    """Top exercises by volume per month, report-year quarter and report-year period."""
     in_year = F.col("year") == year
     grains = [("month", F.col("month"), None), ("quarter", F.col("quarter"), in_year), ("period", F.col("period"), in_year)]
     rows = with_buckets(sets.select(K, "month", "year", "quarter", "period", "exercise_title", "volume"), grains)
