@@ -53,6 +53,12 @@ class Inputs:
             sets = newest_file_lines(with_file_rank(sets, self.export_files)).drop("_file_rank")
         return sets
 
+    @cached_property
+    def uncategorised_sets(self) -> DataFrame:
+        """Prepared sets without the category rules (every category `Other`), for views
+        that never look at categories and so need not read the rule table."""
+        return prepare_sets(self.set_log, [])
+
     @cached_property
     def sets_with_ord(self) -> DataFrame:
         return prepare_sets(self.set_log, self.rules, with_ord=True)

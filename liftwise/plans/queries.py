@@ -74,7 +74,7 @@ def exercise_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exercise_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Across athletes: how many athletes do each exercise, its sets, volume and reach."""
-    return summary.exercise_popularity(Inputs(spark, base_dir).sets)
+    return summary.exercise_popularity(Inputs(spark, base_dir).uncategorised_sets)
 
 
 def set_position_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -387,19 +387,19 @@ def density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def platform_monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Across athletes: active, new and registered athletes, sessions, sets and volume per month."""
     inp = Inputs(spark, base_dir)
-    return platform.platform_monthly_activity(inp.sets, inp.athletes)
+    return platform.platform_monthly_activity(inp.uncategorised_sets, inp.athletes)
 
 
 def monthly_active_athletes_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct athletes and exercises per month."""
     inp = Inputs(spark, base_dir)
-    return platform.monthly_active_athletes_approx(inp.sets)
+    return platform.monthly_active_athletes_approx(inp.uncategorised_sets)
 
 
 def lift_strength_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate percentiles of athletes' best 1RM per main lift."""
     inp = Inputs(spark, base_dir)
-    return platform.lift_strength_percentiles(strength.personal_records(inp.sets))
+    return platform.lift_strength_percentiles(strength.personal_records(inp.uncategorised_sets))
 
 
 def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
