@@ -237,3 +237,18 @@ def source_inventory(sets: DataFrame, export_files: DataFrame, year: int = confi
         F.sort_array(F.collect_set("file_name")).alias("file_names"),
         F.sum("n").alias("sets"),
     )
+
+
+def weekly_streaks(sets: DataFrame) -> DataFrame:
+    """Runs of consecutive training weeks (Monday-based) per athlete, with the start and
+    end week, their length, and whether the run is the athlete's longest. Weeks are
+    numbered from a fixed Monday, so a run is where week number minus rank is constant;
+    the only window is over one athlete's distinct weeks, which the calendar bounds."""
+    weeks = sets.select(K, F.to_date(F.date_trunc("week", F.col("date"))).alias("week")).distinct()
+    index = F.floor(F.datediff(F.col("week"), F.to_date(F.lit("1970-01-05"))) / 7)
+    ranked = weeks.withColumn("_run", index - F.row_number().over(Window.partitionBy(K).orderBy("week")))
+    runs = ranked.groupBy(K, "_run").agg(
+        F.min("week").alias("streak_start"), F.max("week").alias("streak_end"), F.count(F.lit(1)).alias("weeks")
+    )
+    longest = F.max("weeks").over(Window.partitionBy(K))
+    return runs.select(K, "streak_start", "streak_end", "weeks", (F.col("weeks") == longest).alias("is_longest"))

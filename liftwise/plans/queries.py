@@ -482,3 +482,8 @@ def exercise_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def workout_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training days with their workouts, exercises and sets, record flags included."""
     return documents.workout_history(Inputs(spark, base_dir).sets)
+
+
+def weekly_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive training weeks per athlete, with the longest marked."""
+    return timeline.weekly_streaks(Inputs(spark, base_dir).sets)

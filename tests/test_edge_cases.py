@@ -200,3 +200,12 @@ def test_folder_with_mixed_layouts(spark):
     assert [(r.line_no, r.weight_lbs, r.reps, r.exercise_notes) for r in short] == [(1, 60.0, 8, None), (2, 65.0, 6, None)]
     r = one(summary.overall_totals(prepare.prepare_sets(lines, RULES)))
     assert r.total_sets == 13 and r.total_volume == 6985.0 + 60 * 8 + 65 * 6
+
+
+def test_weekly_streaks(sets, spark):
+    runs = timeline.weekly_streaks(sets).collect()
+    assert sorted(str(r.streak_start) for r in runs) == ["2024-12-16", "2025-01-06", "2025-03-31", "2025-07-07", "2025-09-29"]
+    assert all(r.weeks == 1 and r.is_longest for r in runs)
+    two_weeks = spark.createDataFrame([(1, "2025-01-06"), (1, "2025-01-15"), (1, "2025-02-03")], "athlete_id long, date string")
+    got = {str(r.streak_start): (r.weeks, r.is_longest) for r in timeline.weekly_streaks(two_weeks.withColumn("date", F.to_date("date"))).collect()}
+    assert got == {"2025-01-06": (2, True), "2025-02-03": (1, False)}
