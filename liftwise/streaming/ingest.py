@@ -134,7 +134,8 @@ def _alerts_for_group(key: tuple, batches, state: GroupState):
     prev = before[hit]
     out["previous_best"] = np.where(np.isinf(prev), np.nan, prev)
     state.update((float(running[-1]) if np.isfinite(running[-1]) else None,))
-    yield out
+    if len(out):
+        yield out
 
 
 def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
