@@ -62,15 +62,15 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as `--py-files` would), for jobs
-    whose Python functions run on executors."""
+    whose Python functions run on executors. Spark hands the archive to the executors, so the
+    folder where it is packed need not be shared."""
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "py", f"liftwise-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="liftwise-py-"), "liftwise-package.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
