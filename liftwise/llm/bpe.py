@@ -13,6 +13,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -34,6 +35,10 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.found = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.found.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.found.make_automaton()
         self.cache_size = cache_size
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.valid: dict[tuple[int, int], bool] = {}
@@ -83,16 +88,14 @@ class PrefixEncoder:
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """Last token of every prefix of `data`, where `last` has those of its first
-        `len(last)` bytes: an exact append."""
-        ranks, follows, tokens = self.ranks, self.follows, self.tokens
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(data[start:end])
-                if token is not None and (start == 0 or follows(last[start - 1], token)):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"no token ends at byte {end}: the ranks lack single bytes")
+        `len(last)` bytes: an exact append. The automaton finds all tokens in the bytes, longest
+        first at each end; the first that fits is the only one."""
+        follows = self.follows
+        for end, (token, size) in self.found.iter(data.decode("latin-1"), max(0, len(last) - self.longest + 1)):
+            if end == len(last) and (end + 1 == size or follows(last[end - size], token)):
+                last.append(token)
+        if len(last) != len(data):
+            raise ValueError(f"no token ends at byte {len(last)}: the ranks lack single bytes")
         return last
 
     def walk(self, last: list[int]) -> list[int]:

@@ -33,6 +33,7 @@ NOTICES = [
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 ]
 TERM = "[a-z0-9]+"
+COMMON = {"a", "and", "any", "are", "by", "for", "form", "from", "in", "into", "is", "of", "or", "person", "the", "this", "to", "under", "use", "with", "without", "work"}
 LICENCE_FILE = "(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 
@@ -47,18 +48,22 @@ def weigh(notices: list[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[
     return vectors, idf, math.log(1 + len(counts)) + 1
 
 
-def telling_terms(vectors: list[dict[str, float]], threshold: float) -> list[str]:
-    """Terms of which a line needs at least one to reach the threshold: without them, what is
-    left of every notice's unit vector is shorter than the threshold, and so is any cosine."""
+def telling_terms(vectors: list[dict[str, float]], threshold: float) -> str:
+    """Pattern for terms of which a line needs at least one to reach the threshold: without
+    them, what is left of every notice's unit vector is shorter than the threshold, and so is
+    any cosine. Words that prose is full of are not chosen; if it can't be done without them,
+    the pattern lets every line through."""
     chosen: set[str] = set()
     while True:
         rest = [{t: w for t, w in v.items() if t not in chosen} for v in vectors]
         rest = [v for v in rest if sum(w * w for w in v.values()) >= threshold**2]
         if not rest:
-            return sorted(chosen)
+            return rf"(?i)\b(?:{'|'.join(sorted(chosen))})\b"
         gain = Counter()
         for v in rest:
-            gain.update({t: w * w * len(t) for t, w in v.items()})  # long terms are rarer in prose
+            gain.update({t: w * w for t, w in v.items() if t not in COMMON})
+        if not gain:
+            return ""
         chosen.add(max(sorted(gain), key=gain.get))
 
 
@@ -73,7 +78,7 @@ def match_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, th
     the threshold. Among equals the identifier that sorts first wins."""
     notices = sorted(notices)
     vectors, idf, unseen = weigh(notices)
-    telling = F.lit("(?i)" + "|".join(telling_terms(vectors, threshold)))
+    telling = F.lit(telling_terms(vectors, threshold))
     lines = (
         files.where(F.regexp_like("text", telling))
         .select("_file", F.posexplode(F.split("text", "\n")).alias("_line", "_content"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ BASE = np.uint64(0x100000001B3)
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """Lower-cased words without ASCII punctuation, as `coded_words` gives them."""
-    return coded_words(pa.array([t.translate(PLAIN) for t in utf8(texts)], pa.large_binary()).cast(pa.large_string()))
+    plain = [t.translate(PLAIN) for t in utf8(pc.utf8_lower(texts))]
+    return coded_words(pa.array(plain, pa.large_binary()).cast(pa.large_string()), lower=False)
 
 
 def rolling(ids: np.ndarray) -> np.ndarray:

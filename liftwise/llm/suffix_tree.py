@@ -1,7 +1,7 @@
 """Language-model scores from a probabilistic suffix tree over bytes.
 
 A text is the sequence of its lower-cased words, joined by spaces and closed by an end mark.
-The tree keeps a context of up to five bytes if its next-byte distribution diverges from that
+The tree keeps a context of up to six bytes if its next-byte distribution diverges from that
 of the context one byte shorter; distributions are smoothed towards the shorter context's.
 Reading a text, each byte is scored in the state of the longest kept context before it.
 """
@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from liftwise.llm.text import prepare_session, coded_words, utf8
 from liftwise.session import new_output_dir
 
-DEPTH = 5
+DEPTH = 6
 SEGMENT = 1024
 END = b"\n"  # no word holds it
 
@@ -122,7 +122,7 @@ class SuffixAutomaton:
         return np.bincount(text, total, len(texts))
 
 
-def fit_suffix_tree(texts: DataFrame, rarest: float = 1e-5) -> SuffixAutomaton:
+def fit_suffix_tree(texts: DataFrame, rarest: float = 5e-6) -> SuffixAutomaton:
     """Fit on the whole `text` of every row.
 
     Contexts rarer than the share `rarest` of all bytes are left out. At most `1 / rarest` contexts
