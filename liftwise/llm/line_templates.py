@@ -24,7 +24,7 @@ from liftwise.llm.text import prepare_session, utf8
 
 LEADING = 2
 VARIABLE_SHARE = 5  # a variable field spans at most one token in five
-WITH_DIGIT = re.compile(rb"\S*[0-9]\S*")
+DIGIT = re.compile(rb"[0-9]")
 
 
 def line_id(line: bytes) -> int:
@@ -38,14 +38,12 @@ def template_keys(line: bytes) -> list[int]:
     n = len(tokens)
     if n < VARIABLE_SHARE:
         return []
-    masked = b" ".join(tokens)
-    if not masked.isalpha() and WITH_DIGIT.search(masked):
-        masked = WITH_DIGIT.sub(b"<*>", masked)
-        tokens = masked.split(b" ")
-    ends = [0, *accumulate(len(t) + 1 for t in tokens)]
-    size = n // VARIABLE_SHARE
+    if DIGIT.search(line):
+        tokens = [b"<*>" if DIGIT.search(t) else t for t in tokens]
+    masked, ends, size = b" ".join(tokens), [0, *accumulate(map(len, tokens))], n // VARIABLE_SHARE
+    # Token i begins at ends[i] + i, as i spaces stand before it.
     return [
-        xxh3_64_intdigest(masked[: ends[i]] + b"\n" + masked[ends[min(n, i + size)] :], n << 24 | i & 0xFFFFFF)
+        xxh3_64_intdigest(masked[: ends[i] + i] + b"\n" + masked[ends[min(n, i + size)] + min(n, i + size) :], n << 24 | i & 0xFFFFFF)
         for i in range(LEADING, n, size)
     ]
 

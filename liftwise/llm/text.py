@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from liftwise.session import ship_package
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def prepare_session(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> None:
