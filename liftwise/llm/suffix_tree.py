@@ -60,7 +60,7 @@ class SuffixAutomaton:
         n = np.zeros(A - 1)
         n[self.symbol[grams[0][0]]] = grams[0][1]
         unseen = 256 - len(seen)
-        root = (n + np.append(np.ones(len(seen)), unseen)) / (n.sum() + 256)
+        root = ((n + np.append(np.ones(len(seen)), unseen)) / (n.sum() + 256)).astype(np.float32)
         contexts, chances, kept = [np.zeros(1, np.int64)], [root[None]], [np.ones(1, bool)]
         for k in range(1, len(grams)):
             gram, count = grams[k]
@@ -68,11 +68,11 @@ class SuffixAutomaton:
             shorter = own & ((1 << 8 * (k - 1)) - 1)
             up = np.minimum(np.searchsorted(contexts[-1], shorter), len(contexts[-1]) - 1)
             real = contexts[-1][up] == shorter
-            n = np.zeros((len(own), A - 1))
+            n = np.zeros((len(own), A - 1), np.float32)
             np.add.at(n, (row, self.symbol[gram & 255]), count)
             n, own, up = n[real], own[real], up[real]
             above = chances[-1][up]
-            kinds = (n > 0).sum(1, keepdims=True)
+            kinds = (n > 0).sum(1, keepdims=True, dtype=np.float32)
             mine = (n + kinds * above) / (n.sum(1, keepdims=True) + kinds)
             keep = (n * np.log(mine / above)).sum(1) >= divergence
             chances.append(np.where(keep[:, None], mine, above))
