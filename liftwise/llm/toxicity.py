@@ -164,17 +164,23 @@ class ToxicityNetwork:
             flat = np.repeat(starts[some] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
             return buckets[flat], np.repeat(np.arange(len(some)), sizes)
 
-        def odds(at: np.ndarray, text: np.ndarray) -> np.ndarray:
-            pair = np.unique(text << BITS | at)
-            text, at = pair >> BITS, pair & ((1 << BITS) - 1)
-            toxic, clean = np.bincount(at, y[text], 1 << BITS), np.bincount(at, 1 - y[text], 1 << BITS)
-            return np.clip(np.log((toxic + 1) / (y.sum() + 1) * ((1 - y).sum() + 1) / (clean + 1)), -4, 4) * (toxic + clean > 4)
+        def odds(features) -> np.ndarray:
+            """Log odds of each bucket to occur in toxic texts, a few texts at a time."""
+            toxic, clean = np.zeros(1 << BITS), np.zeros(1 << BITS)
+            for i in range(0, len(y), 100):
+                low, high = np.searchsorted(of_text, [i, i + 100])
+                at, place = features(of_code[low:high])
+                pair = np.unique(of_text[low:high][place] << BITS | at)
+                label, at = y[pair >> BITS], pair & ((1 << BITS) - 1)
+                toxic += np.bincount(at, label, 1 << BITS)
+                clean += np.bincount(at, 1 - label, 1 << BITS)
+            ratio = (toxic + 1) / (y.sum() + 1) * ((1 - y).sum() + 1) / (clean + 1)
+            return np.clip(np.log(ratio), -4, 4) * (toxic + clean > 4)
 
         seen = np.unique(np.repeat(np.arange(len(counts)), counts) * max(1, len(words)) + codes)
         of_text, of_code = seen // max(1, len(words)), seen % max(1, len(words))
-        self.words[:, 0] = odds(of_word[of_code], of_text)
-        at, place = spread(of_code)
-        self.grams[:, 0] = odds(at, of_text[place])
+        self.words[:, 0] = odds(lambda some: (of_word[some], np.arange(len(some))))
+        self.grams[:, 0] = odds(spread)
 
         first, size, text = windows_of(counts)
         begins, steps = np.searchsorted(text, np.arange(len(y))), np.arange(WINDOW)[:, None]
