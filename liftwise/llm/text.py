@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftwise.session import ship_package
+from liftwise.session import ensure_checkpoint_dir, ship_package
 
 BATCH_BYTES = 8 << 20
 
@@ -24,6 +24,7 @@ def prepare_session(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> None:
     batches cut by size as well as by rows, so that very long texts need no more memory than
     short ones, and shuffle files removed once the query that wrote them has ended."""
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
@@ -37,10 +38,10 @@ def ngram_buckets(words: list[bytes], sizes: tuple[int, ...], bits: int) -> tupl
     """Hash bucket and word index of every byte n-gram of the words. A boundary mark
     before and after each word makes prefixes and suffixes features of their own."""
     if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
     raw = np.frombuffer(b"\n" + b"\n".join(words) + b"\n", np.uint8)
     mark, wide = raw == 10, raw.astype(np.uint64)
-    owner = np.cumsum(mark) - 1
+    owner = (np.cumsum(mark) - 1).astype(np.int32)
     buckets, owners = [], []
     for n in sizes:
         size = len(raw) - n + 1
@@ -54,7 +55,7 @@ def ngram_buckets(words: list[bytes], sizes: tuple[int, ...], bits: int) -> tupl
         if n == 2:
             inside = mark[:size] & mark[1:]
         at = np.flatnonzero(~inside)
-        buckets.append(((value[at] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64))
+        buckets.append(((value[at] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32))
         owners.append(owner[at])
     return np.concatenate(buckets), np.concatenate(owners)
 

@@ -157,6 +157,7 @@ class ToxicityNetwork:
         order = np.argsort(owners, kind="stable")
         buckets = buckets[order]
         starts[1:] = np.cumsum(np.bincount(owners, minlength=len(words)))
+        del owners, order
 
         def spread(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Buckets of the n-grams of some words, and for each the word's place in `some`."""

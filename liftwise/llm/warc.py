@@ -23,6 +23,7 @@ from liftwise.llm.text import prepare_session
 SHARE_FROM = 1000  # bytes from which an equal payload is stored once
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+BROADCAST_ROWS = 250_000
 PAGE = "urn:x-page:"
 CHUNK = 1 << 16
 RECORDS = (
@@ -34,6 +35,7 @@ RECORDS = (
 def plan_records(pages: DataFrame) -> DataFrame:
     """Add `payload_digest` and `refers_to`: of pages with equal `html` of at least `SHARE_FROM` bytes
     the one with the largest `page_id` is stored, and the others refer to it."""
+    prepare_session(pages.sparkSession)
     pages = pages.withColumn("_payload", F.coalesce("html", F.lit("")))
     pages = pages.withColumn("payload_digest", F.sha1(F.col("_payload").cast("binary")))
     shared = (
@@ -42,7 +44,10 @@ def plan_records(pages: DataFrame) -> DataFrame:
         .agg(F.max("page_id").alias("_stored"), F.min("page_id").alias("_other"))
         .where("_stored != _other")
         .select("payload_digest", "_stored")
+        .checkpoint()
     )
+    if shared.count() <= BROADCAST_ROWS:
+        shared = F.broadcast(shared)  # spares a shuffle of all payloads; beyond that size Spark joins by shuffling
     return pages.join(shared, "payload_digest", "left").withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_stored")), F.col("_stored")))
 
 
