@@ -23,6 +23,7 @@ INPUTS = WORD_INPUTS + CHAR_INPUTS
 BITS = 17
 NGRAMS = (3, 5, 7)
 CHAR_SCALE = 0.3
+SLICE = 50_000  # words whose n-grams are held at a time
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -54,9 +55,14 @@ class ToxicityNetwork:
 
     def vectors(self, words: list[bytes]) -> np.ndarray:
         """Input vector of each distinct word: word inputs, then summed n-gram inputs."""
-        buckets, owners = ngram_buckets(words, NGRAMS, BITS)
-        chars = [np.bincount(owners, self.grams[:, j][buckets], len(words)) * CHAR_SCALE for j in range(CHAR_INPUTS)]
-        return np.concatenate([self.words[word_buckets(words, BITS)], np.stack(chars, 1)], 1).astype(np.float32)
+        out = np.empty((len(words), INPUTS), np.float32)
+        for i in range(0, len(words), SLICE):
+            some = words[i : i + SLICE]
+            buckets, owners = ngram_buckets(some, NGRAMS, BITS)
+            out[i : i + SLICE, :WORD_INPUTS] = self.words[word_buckets(some, BITS)]
+            for j in range(CHAR_INPUTS):
+                out[i : i + SLICE, WORD_INPUTS + j] = np.bincount(owners, self.grams[:, j][buckets], len(some)) * CHAR_SCALE
+        return out
 
     def _read(self, x: np.ndarray, there: np.ndarray, side: str, keep: list | None) -> np.ndarray:
         """States of one direction."""
@@ -152,12 +158,13 @@ class ToxicityNetwork:
             self.net["k"][:] = 6 if len(y) and y[0] else -6
             return self
         codes, words, counts = coded_words(pa.array(texts, pa.large_string()))
-        buckets, owners = ngram_buckets(words, NGRAMS, BITS)
-        of_word, starts = word_buckets(words, BITS), np.zeros(len(words) + 1, np.int64)
-        order = np.argsort(owners, kind="stable")
-        buckets = buckets[order]
-        starts[1:] = np.cumsum(np.bincount(owners, minlength=len(words)))
-        del owners, order
+        of_word, by_word, sizes = word_buckets(words, BITS), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for i in range(0, len(words), SLICE):
+            found, owners = ngram_buckets(words[i : i + SLICE], NGRAMS, BITS)
+            by_word.append(found[np.argsort(owners, kind="stable")])
+            sizes.append(np.bincount(owners, minlength=len(words[i : i + SLICE])))
+        buckets, starts = np.concatenate(by_word), np.cumsum(np.concatenate(sizes))
+        del by_word
 
         def spread(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Buckets of the n-grams of some words, and for each the word's place in `some`."""
