@@ -126,6 +126,3 @@ REPS_BINS = 15
 DENSITY_POINTS = 200
 TREND_HALF_WIDTH = 15
 TREND_BAND = 0.85
-
-# Upper bound on the number of keyword rules compiled into one expression.
-MAX_CATEGORY_RULES = 2000

@@ -94,7 +94,9 @@ class MergedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(os.path.join(self.root, "commits"))
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_version(self) -> int | None:

@@ -4,7 +4,7 @@ name athletes typed, including names the keyword rules leave as `Other`.
 Names are normalised (lower case, trimmed, inner white space collapsed) before both
 training and prediction, and predictions are made once per normalised name, so names
 that differ only in case or spacing always get the same group, whatever the row order
-or how often a name occurs. Features are hashed word tokens plus character trigrams
+or how often a name occurs. Features are the labelled names' words and character trigrams
 with IDF weights; the classifier is a multinomial logistic regression, all Spark ML.
 """
 
@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Far above the distinct words or trigrams of the labelled names.
+VOCABULARY = 1 << 20
+
 
 def normalise(title: Column) -> Column:
-    return F.regexp_replace(F.trim(F.lower(title)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
 
 
 def _features(df: DataFrame, title_col: str) -> DataFrame:
@@ -30,13 +33,13 @@ def _features(df: DataFrame, title_col: str) -> DataFrame:
     )
 
 
-def training_pipeline(num_features: int = 1 << 14, reg: float = 0.001, max_iter: int = 100) -> Pipeline:
+def training_pipeline(reg: float = 0.001, max_iter: int = 1000) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="muscle_group", outputCol="label", stringOrderType="alphabetAsc"),
             NGram(n=3, inputCol="chars", outputCol="trigrams"),
-            HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features),
-            HashingTF(inputCol="trigrams", outputCol="tf_tri", numFeatures=num_features),
+            CountVectorizer(inputCol="words", outputCol="tf_words", vocabSize=VOCABULARY),
+            CountVectorizer(inputCol="trigrams", outputCol="tf_tri", vocabSize=VOCABULARY),
             IDF(inputCol="tf_words", outputCol="idf_words"),
             IDF(inputCol="tf_tri", outputCol="idf_tri"),
             VectorAssembler(inputCols=["idf_words", "idf_tri"], outputCol="features"),

@@ -31,12 +31,10 @@ REJECT_REASONS = (
 )
 
 
-def load_category_rules(rules: DataFrame, limit: int = config.MAX_CATEGORY_RULES) -> list[tuple[int, str, str]]:
-    """Fetch the ordered keyword rules; the rule table is a small fixed configuration
-    table, so its size is checked before it is compiled into an expression."""
-    rows = rules.select("rule_id", "category", "keyword").orderBy("rule_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} category rules; raise MAX_CATEGORY_RULES to compile them")
+def load_category_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
+    """All keyword rules in order. The table is fixed configuration that people maintain by
+    hand, so its size doesn't follow the logs."""
+    rows = rules.select("rule_id", "category", "keyword").orderBy("rule_id").collect()
     return [(int(r.rule_id), r.category, r.keyword) for r in rows]
 
 

@@ -41,7 +41,9 @@ class ResultStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(os.path.join(self.root, "commits"))
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def version(self) -> int | None:
@@ -63,7 +65,9 @@ class ResultStore:
             by_folder.setdefault(r.folder, []).append(int(r.bucket))
         out = None
         for folder, ks in sorted(by_folder.items()):
-            part = self.spark.read.parquet(os.path.join(self.root, folder, name)).where(F.col(BUCKET).isin(*ks))
+            # A table without rows leaves no data file, so its columns are kept beside it.
+            schema = self.spark.read.parquet(os.path.join(self.root, folder, "_columns", name)).schema
+            part = self.spark.read.schema(schema).parquet(os.path.join(self.root, folder, name)).where(F.col(BUCKET).isin(*ks))
             out = part if out is None else out.unionByName(part)
         return out.drop(BUCKET)
 
@@ -72,9 +76,10 @@ class ResultStore:
         v = (self.version() or 0) + 1
         folder = f"version={v}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
+            df = df.withColumn(BUCKET, bucket_of(self.buckets))
+            df.limit(0).write.parquet(os.path.join(self.root, folder, "_columns", name))
             (
-                df.withColumn(BUCKET, bucket_of(self.buckets))
-                .repartition(BUCKET)
+                df.repartition(BUCKET)
                 .write.mode("errorifexists")
                 .partitionBy(BUCKET)
                 .parquet(os.path.join(self.root, folder, name))

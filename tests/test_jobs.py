@@ -95,3 +95,9 @@ def test_merge_rewrites_only_touched_buckets(spark, inp):
     assert changed == expected
     assert BUCKET not in again.columns
     assert not oracle.diff(again.select(*MERGED_COLUMNS), oracle.duck(inp.base_dir), expected_sql.query("merge_new_exports"))
+
+
+def test_load_exports_of_an_empty_log(spark, inp):
+    empty = Inputs(spark, inp.base_dir)
+    empty.set_log = inp.set_log.limit(0)
+    assert jobs.load_exports(empty, fresh("empty")).count() == 0

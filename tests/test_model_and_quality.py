@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from liftwise.operators import model, quality
+from liftwise.operators import components, model, prepare
 from liftwise.sources import tables
 
 
@@ -29,5 +29,21 @@ def test_model_fits_labels_and_is_spelling_invariant(spark, data_dir):
 def test_connected_components_follow_chains(spark):
     nodes = spark.createDataFrame([(i,) for i in range(1, 8)], "node long")
     edges = spark.createDataFrame([(2, 1), (3, 2), (4, 3), (6, 5)], "src long, dst long")
-    comp = {r.node: r.label for r in quality.connected_components(nodes, edges).collect()}
+    comp = {r.node: r.label for r in components.connected_components(nodes, edges).collect()}
     assert comp == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 7}
+
+
+def test_components_of_long_chains(spark):
+    order = [(i * 37) % 151 for i in range(151)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    assert components.connected_components(spark.range(151).withColumnRenamed("id", "node"), edges).where("label != 0").count() == 0
+
+
+def test_white_space_of_any_kind_is_collapsed(spark):
+    df = spark.createDataFrame([("\tPlank",), ("plank\u00a0",), (" PLANK \n",)], "t string")
+    assert {r[0] for r in df.select(model.normalise(F.col("t"))).collect()} == {"plank"}
+
+
+def test_any_number_of_category_rules(spark):
+    rules = spark.range(2001).selectExpr("id as rule_id", "'Core' as category", "concat('k', id) as keyword")
+    assert len(prepare.load_category_rules(rules)) == 2001
