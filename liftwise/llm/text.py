@@ -11,7 +11,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwise.session import ensure_checkpoint_dir, ship_package
@@ -108,23 +108,43 @@ class WordTable:
         return self.known[codes]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> list[tuple[str, object]]:
-    """At most `per_label` texts of each label, chosen by a hash of `doc_id`, as (text,
-    label) pairs on the driver: a bounded sample for fitting a model.
+def _sampled_ids(labels: DataFrame, label: str, per_label: int) -> dict[object, object]:
+    """Label of each sampled `doc_id`: of every label the ids with the `per_label` smallest hashes.
 
-    Only ids and labels are ranked; the texts of the chosen ids are then read once.
+    The number of rows of a label tells below which hash those ids lie, with a wide margin, so
+    that no label's rows meet in one task and only a bounded number of ids is gathered.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", label)
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= per_label)
-        .collect()
-    )
-    by_id = {r["doc_id"]: r[label] for r in chosen}
-    texts = docs.where(F.col("doc_id").isin(list(by_id)) & F.col("text").isNotNull()).select("doc_id", "text").collect()
-    return [(r["text"], by_id[r["doc_id"]]) for r in sorted(texts, key=lambda r: (r["doc_id"], r["text"]))]
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    place, low = F.xxhash64("doc_id"), F.lit(False)
+    for value, rows in known.groupBy("label").count().collect():
+        share = min(1.0, (1.2 * per_label + 200) / rows)
+        low |= (F.col("label") == F.lit(value)) & (place <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    taken: defaultdict[object, int] = defaultdict(int)
+    by_id = {}
+    for doc_id, value, _ in sorted(known.where(low).distinct().withColumn("place", place).collect(), key=lambda r: (r[2], r[0], r[1])):
+        if taken[value] < per_label:
+            taken[value] += 1
+            by_id[doc_id] = value
+    return by_id
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """At most `per_label` texts of each label, chosen by a hash of `doc_id`, as rows of
+    (doc_id, text, label): a bounded sample for fitting a model. Of rows that share an id the
+    smallest text counts."""
+    by_id = _sampled_ids(labels, label, per_label)
+    of_label = defaultdict(list)
+    for doc_id, value in by_id.items():
+        of_label[value].append(doc_id)
+    value = F.coalesce(F.lit(None), *[F.when(F.col("doc_id").isin(ids), F.lit(v)) for v, ids in of_label.items()])
+    texts = docs.where(F.col("doc_id").isin(list(by_id)) & F.col("text").isNotNull())
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text")).withColumn("label", value)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> list[tuple[str, object]]:
+    """The rows of `labelled_texts` as (text, label) pairs on the driver, by `doc_id`."""
+    rows = labelled_texts(docs, labels, label, per_label).collect()
+    return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: r["doc_id"])]
 
 
 def fold(modulus: int):

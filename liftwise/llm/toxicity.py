@@ -8,6 +8,7 @@ text; a text is as toxic as its worst window, so one insult in a long text count
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.llm.text import WordTable, prepare_session, coded_words, labelled_sample, ngram_buckets, word_buckets
+from liftwise.llm.text import WordTable, prepare_session, coded_words, labelled_texts, ngram_buckets, word_buckets
 
 WINDOW, STEP = 32, 24
 WORD_INPUTS, CHAR_INPUTS, STATES = 4, 4, 6
@@ -228,11 +229,24 @@ class ToxicityNetwork:
         return self
 
 
+def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The network fitted on all rows of the partition, pickled."""
+    rows = sorted((row for batch in batches for row in zip(*batch.to_pydict().values())), key=lambda r: r[0])
+    model = ToxicityNetwork().fit([text for _, text, _ in rows], [int(label) for *_, label in rows])
+    yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> ToxicityNetwork:
     """Fit on at most `per_label` toxic and as many clean labelled texts of `docs`; `labels` has
-    `doc_id` and `toxic` (0 or 1). Without texts of both labels every score is the same."""
-    sample = labelled_sample(docs, labels, "toxic", per_label)
-    return ToxicityNetwork().fit([t for t, _ in sample], [int(y) for _, y in sample])
+    `doc_id` and `toxic` (0 or 1). Without texts of both labels every score is the same.
+
+    The sample is fitted in a task, which Spark repeats if its executor is lost; the driver
+    only gets the network, whose size is fixed.
+    """
+    prepare_session(docs.sparkSession)
+    sample = labelled_texts(docs, labels, "toxic", per_label).select("doc_id", "text", "label")
+    fitted = sample.repartition(1).mapInArrow(_fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else ToxicityNetwork().fit([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityNetwork) -> DataFrame:

@@ -11,7 +11,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from liftwise.llm import bpe, language, licenses, line_templates, quality, simhash, string_tiling, suffix_tree, toxicity, warc
+from liftwise.llm import bpe, language, licenses, line_templates, quality, simhash, string_tiling, suffix_tree, text, toxicity, warc
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 ODD = [None, "", " ", "a", "Zeile eins\nZeile zwei", "naïve café 😀 №5 \x1c x", "word " * 3000, "x" * 5000, "same text here", "same text here"]
@@ -170,3 +170,17 @@ def test_archives_survive_damage(spark, tmp_path):
     members = [gzip.compress(data[r["offset"] : r["offset"] + r["length"]]) for r in records]
     members[1] = members[1][:30] + b"\0\0\0\0" + members[1][34:]
     assert [r["record_type"] == "gap" for r in warc.read_records(b"".join(members))] == [False, True, False, False]
+
+
+def test_samples_are_bounded_and_models_fit_in_a_task(spark):
+    """Texts and labels are made up for the test; an id that repeats counts once."""
+    docs = spark.createDataFrame([(i % 900, f"word{i % 7} you awful fool" if i % 900 % 3 == 0 else f"word{i % 7} fine day") for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)] + [(None, 1), (5, None)], "doc_id long, toxic int")
+    sample = text.labelled_texts(docs, labels, "toxic", 100).collect()
+    assert sorted(r["label"] for r in sample) == [0] * 100 + [1] * 100
+    assert all(r["label"] == (r["doc_id"] % 3 == 0) for r in sample) and len({r["doc_id"] for r in sample}) == 200
+    model = toxicity.fit_toxicity(docs, labels, 100)
+    wrong = toxicity.score_toxicity(docs, model).where("predicted != int(doc_id % 3 = 0)").count()
+    assert wrong == 0
+    nothing = toxicity.fit_toxicity(docs, labels.limit(0))
+    assert toxicity.score_toxicity(docs, nothing).select("score").distinct().count() == 1
