@@ -201,10 +201,15 @@ def monthly_summary(sets: DataFrame, n: int = config.MONTH_TOP_N, count_by: str
 
 
 def summary_for_month(summary: DataFrame, month: str | None = None, as_of: str | None = None) -> DataFrame:
-    """One month of `monthly_summary` per athlete: the named month, or the `as_of`
-    month falling back to the athlete's latest month with data before it."""
+    """One month of `monthly_summary` per athlete: the named month, with zeros and no
+    exercises where the athlete has no data in it, or the `as_of` month falling back to the
+    athlete's latest month with data before it."""
     if month is not None:
-        return summary.where(F.col("month") == month)
+        values = [c for c in summary.columns if c not in (K, "month")]
+        named = summary.groupBy(K).agg(F.max(F.when(F.col("month") == month, F.struct(*values))).alias("_m"))
+        empty = {c: F.array() if c == "top_exercises" else F.lit(0) for c in values}
+        filled = {c: F.when(F.col("_m").isNull(), empty[c].cast(summary.schema[c].dataType)).otherwise(F.col("_m")[c]) for c in values}
+        return named.select(K, F.lit(month).alias("month"), *[filled[c].alias(c) for c in values])
     if as_of is None:
         return summary
     cur = F.date_format(F.to_date(F.lit(as_of)), "yyyy-MM")
@@ -223,7 +228,9 @@ def top_exercises_per_bucket(sets: DataFrame, year: int = config.REPORT_YEAR) ->
     n = F.when(F.col("grain") == "period", config.PERIOD_TOP_N).otherwise(
         F.when(F.col("grain") == "quarter", config.QUARTER_TOP_N).otherwise(config.MONTH_TOP_N)
     )
-    ranked = vol.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    # The largest limit stands by itself too: Spark applies a literal one before the shuffle.
+    most = max(config.PERIOD_TOP_N, config.QUARTER_TOP_N, config.MONTH_TOP_N)
+    ranked = vol.withColumn("rank", F.row_number().over(w)).where((F.col("rank") <= most) & (F.col("rank") <= n))
     return ranked.select(K, "grain", "bucket", "rank", "exercise_title", "volume")
 
 

@@ -174,7 +174,9 @@ def test_month_summary_modes(sets):
     assert timeline.summary_for_month(summ, month="2025-07").first().volume == 45 * 10 + 150 * 12 + 60 * 15
     fallback = timeline.summary_for_month(summ, as_of="2025-09-15").first()
     assert fallback.month == "2025-07"
-    assert timeline.summary_for_month(summ, month="2025-08").count() == 0
+    none = timeline.summary_for_month(summ, month="2025-08").collect()
+    assert len(none) == summ.select("athlete_id").distinct().count()
+    assert all(r[1:] == ("2025-08", 0, 0, 0.0, 0.0, []) for r in none)
 
 
 def test_date_pages(sets):

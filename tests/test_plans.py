@@ -41,5 +41,5 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
 
 
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
-    text = plan_text(Q.log_preview(spark, os.path.join(data_dir, "sf0.001")))
-    assert "WindowGroupLimit" in text
+    for query in (Q.log_preview, Q.top_exercises_per_bucket):
+        assert "WindowGroupLimit" in plan_text(query(spark, os.path.join(data_dir, "sf0.001")))
