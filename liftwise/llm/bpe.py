@@ -24,6 +24,8 @@ from pyspark.sql.types import StringType
 
 from liftwise.llm.text import prepare_session
 
+BATCH_BYTES = 2 << 20  # ids and decoded bytes stand beside a batch's texts
+LONG_TEXT = 1 << 18  # characters from which matches are taken one by one and not listed
 # The split pattern that belongs to the vocabulary's rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class PrefixEncoder:
     """Encodes byte strings with BPE ranks by last tokens of prefixes."""
 
-    def __init__(self, ranks: dict[bytes, int], cache_size: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], cache_size: int = 100_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
@@ -41,7 +43,7 @@ class PrefixEncoder:
         self.found.make_automaton()
         self.cache_size = cache_size
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.valid: dict[tuple[int, int], bool] = {}
+        self.valid: dict[int, bool] = {}
         self.halves: dict[int, tuple[int, int]] = {}
 
     def _halves(self, token: int) -> tuple[int, int]:
@@ -64,7 +66,7 @@ class PrefixEncoder:
         meet at the border merge earlier than the merges undone so far, BPE would have
         joined them, so the pair can't stand.
         """
-        key = (left, right)
+        key = left << 32 | right
         known = self.valid.get(key)
         if known is None:
             limit, tokens, ranks = 1 << 62, self.tokens, self.ranks
@@ -81,7 +83,7 @@ class PrefixEncoder:
                     limit, right = right + 1, self._halves(right)[0]
                 else:
                     break
-            if len(self.valid) > 4 * self.cache_size:
+            if len(self.valid) > 2 * self.cache_size:
                 self.valid.clear()
             self.valid[key] = known
         return known
@@ -122,7 +124,8 @@ class PrefixEncoder:
     def encode(self, text: str, pattern: regex.Pattern) -> list[int]:
         """Token ids of a text, each match of the pattern encoded separately."""
         known, piece, out = self.pieces.get, self.piece, []
-        for x in pattern.findall(text):
+        matches = pattern.findall(text) if len(text) < LONG_TEXT else map(regex.Match.group, pattern.finditer(text))
+        for x in matches:
             out += known(x) or piece(x)
         return out
 
@@ -170,9 +173,15 @@ def _encoder(file_name: str) -> PrefixEncoder:
     return PrefixEncoder(read_ranks(SparkFiles.get(file_name)))
 
 
+@lru_cache(maxsize=2)
+def _tokens(file_name: str) -> dict[int, bytes]:
+    """Bytes of every token: all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(SparkFiles.get(file_name)).items()}
+
+
 def _share(docs: DataFrame, ranks_path: str) -> str:
     """Send the vocabulary file (about a megabyte) to every executor once."""
-    prepare_session(docs.sparkSession)
+    prepare_session(docs.sparkSession, BATCH_BYTES)
     docs.sparkSession.sparkContext.addFile(ranks_path)
     return ranks_path.rstrip("/").rpartition("/")[2]
 
@@ -205,15 +214,9 @@ def decode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
     name = _share(docs, ranks_path)
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _encoder(name).tokens
-        for lists in batches:
-            flat, ends = lists.flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum([len(x) if x.is_valid else 0 for x in lists])
-            valid, out, start = lists.is_valid().to_pylist(), [], 0
-            for end, there in zip(ends.tolist(), valid, strict=True):
-                out.append(b"".join(map(tokens.__getitem__, flat[start:end])) if there else None)
-                start = end
-            yield pa.array(out, pa.binary())
+    def decode(lists: pa.Array) -> pa.Array:
+        tokens = _tokens(name)
+        return pa.array([b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
 
     return docs.withColumn("decoded", decode("token_ids"))
 
