@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class PrefixEncoder:
     """Encodes byte strings with BPE ranks by last tokens of prefixes."""
 
-    def __init__(self, ranks: dict[bytes, int], cache_size: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], cache_size: int = 200_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
