@@ -25,22 +25,36 @@ from liftwise.llm.text import prepare_session, utf8
 LEADING = 2
 VARIABLE_SHARE = 5  # a variable field spans at most one token in five
 DIGIT = re.compile(rb"[0-9]")
+HIGH = re.compile(rb"[\xe0-\xf0]")  # first bytes of the characters below, and of others
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces between words.
+UNSPACED = re.compile("[฀-႟ក-៿々-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]")
 
 
 def line_id(line: bytes) -> int:
     return xxh3_64_intdigest(line)
 
 
-def template_keys(line: bytes) -> list[int]:
-    """Keys of the templates that a line can belong to. A line of fewer than five tokens has
-    none: so short a line recurs by chance."""
+def masked_tokens(line: bytes) -> list[bytes]:
+    """Tokens of a line, those with a digit replaced by a mark. Each character of a script without
+    spaces is a token. A short line of nothing but numbers has no other text to know it by and keeps them."""
+    if HIGH.search(line):
+        line = UNSPACED.sub(r" \g<0> ", line.decode()).encode()
     tokens = line.split()
-    n = len(tokens)
-    if n < VARIABLE_SHARE:
-        return []
     if DIGIT.search(line):
-        tokens = [b"<*>" if DIGIT.search(t) else t for t in tokens]
+        masked = [b"<*>" if DIGIT.search(t) else t for t in tokens]
+        if len(tokens) >= VARIABLE_SHARE or any(t != b"<*>" for t in masked):
+            return masked
+    return tokens
+
+
+def template_keys(line: bytes) -> list[int]:
+    """Keys of the templates that a line can belong to. A line of fewer than five tokens has one,
+    the whole line; an empty line has none."""
+    tokens = masked_tokens(line)
+    n = len(tokens)
     masked, ends, size = b" ".join(tokens), [0, *accumulate(map(len, tokens))], n // VARIABLE_SHARE
+    if not size:
+        return [xxh3_64_intdigest(masked, n)] if n else []
     # Token i begins at ends[i] + i, as i spaces stand before it.
     return [
         xxh3_64_intdigest(masked[: ends[i] + i] + b"\n" + masked[ends[min(n, i + size)] + min(n, i + size) :], n << 24 | i & 0xFFFFFF)

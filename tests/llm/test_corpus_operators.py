@@ -98,6 +98,16 @@ def test_recurring_lines_stay_once(spark, odd, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_short_lines_and_unspaced_scripts_recur(spark):
+    """All lines are made up for the test."""
+    rows = [
+        (1, "All rights reserved.\n42\nPage 3\n本网站的所有内容均受版权保护未经许可不得转载"),
+        (2, "All rights reserved.\n43\nPage 14\n本网站的所有内容均受版权保护未经同意不得转载\nown"),
+    ]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "43\nown"}
+
+
 def test_suffix_tree_scores(spark, odd, empty):
     got = suffix_tree.score_texts(odd, F.lit(True)).collect()
     counts = Counter(w for t in [*ODD, ""] for w in [*(t or "").encode().lower().split(), b"\n"])
