@@ -82,13 +82,13 @@ class LanguageField:
         return out
 
     def fit(self, texts: list[str], labels: list[str], steps: int = 40, rate: float = 0.5, most_words: int = 60) -> "LanguageField":
-        """Learn from texts of one language each. Runs of up to `most_words` words of different texts
+        """Learn from whole texts of one language each. Runs of up to `most_words` words of different texts
         are laid end to end, so that the transitions learn switches as well."""
         codes, words, counts = coded_words(pa.array(texts, pa.large_string()))
         if not len(codes) or len(self.languages) < 2:
             return self
         rng, begins = np.random.default_rng(5), np.cumsum(counts) - counts
-        runs = [(b + i, min(most_words, n - i), y) for b, n, y in zip(begins, counts, labels, strict=True) for i in range(0, min(n, 4 * most_words), most_words)]
+        runs = [(b + i, min(most_words, n - i), y) for b, n, y in zip(begins, counts, labels, strict=True) for i in range(0, n, most_words)]
         runs = [runs[i] for i in rng.permutation(len(runs))]
         codes = codes[np.concatenate([np.arange(b, b + n) for b, n, _ in runs])]
         gold = np.repeat([self.languages.index(y) for _, _, y in runs], [n for _, n, _ in runs])

@@ -147,6 +147,13 @@ def test_languages_of_mixed_texts(spark, odd, empty):
     assert language.label_languages(empty, language.fit_languages(empty)).count() == 0
 
 
+def test_languages_are_learned_from_whole_texts():
+    """Texts are made up: German ones open with a long English header."""
+    one, two = "the house and the garden are with them ", "der garten und das haus sind bei ihnen "
+    model = language.LanguageField(["de", "en"]).fit([one * 40, one * 40 + two * 200] * 10, ["en", "de"] * 10)
+    assert (model.emissions([b"haus", b"ihnen"]) @ [1, -1] > 1).all()
+
+
 def test_quality_counts(spark, odd):
     text = "a b c a b c\n# one\n# one\n\n"
     row = quality.judge_quality(spark.createDataFrame([(1, text)], "doc_id long, text string"), quality.QualityModel()).first()
