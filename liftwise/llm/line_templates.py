@@ -1,10 +1,11 @@
 """Removal of lines that recur across documents, by a tree of line templates.
 
 A line descends a tree of fixed depth: first by its number of tokens, then by its two
-leading tokens. Tokens with a digit are variable fields. In a leaf, lines that agree in
-all but one run of at most a fifth of their tokens share a template with that run as a
-variable field. Every line therefore has a handful of possible templates, each a key of its
-own, so that lines meet by grouping on keys and no leaf is ever gathered in one task.
+leading tokens. Tokens with a digit are variable fields. In a leaf, lines share a template
+if at most a fifth of their tokens differ, wherever those stand. Cut into one part more than
+tokens may differ, two such lines have a part in common: parts are the keys on which lines
+meet, and each is then compared token by token with the first lines of its key. No leaf is
+ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_64_intdigest
 
 from liftwise.llm.text import prepare_session, utf8
+from liftwise.session import new_output_dir
 
 LEADING = 2
-VARIABLE_SHARE = 5  # a variable field spans at most one token in five
+VARIABLE_SHARE = 5  # at most one token in five differs
 DIGIT = re.compile(rb"[0-9]")
 HIGH = re.compile(rb"[\xe0-\xf0]")  # first bytes of the characters below, and of others
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces between words.
@@ -47,33 +49,54 @@ def masked_tokens(line: bytes) -> list[bytes]:
     return tokens
 
 
-def template_keys(line: bytes) -> list[int]:
-    """Keys of the templates that a line can belong to. A line of fewer than five tokens has one,
-    the whole line; an empty line has none."""
-    tokens = masked_tokens(line)
+def part_keys(masked: bytes) -> list[int]:
+    """Keys of which two lines of one leaf share at least one if at most a fifth of their tokens differ."""
+    tokens = masked.split(b" ")
     n = len(tokens)
-    masked, ends, size = b" ".join(tokens), [0, *accumulate(map(len, tokens))], n // VARIABLE_SHARE
-    if not size:
-        return [xxh3_64_intdigest(masked, n)] if n else []
-    # Token i begins at ends[i] + i, as i spaces stand before it.
-    return [
-        xxh3_64_intdigest(masked[: ends[i] + i] + b"\n" + masked[ends[min(n, i + size)] + min(n, i + size) :], n << 24 | i & 0xFFFFFF)
-        for i in range(LEADING, n, size)
-    ]
+    differing = n // VARIABLE_SHARE
+    if not differing:
+        return []
+    ends = [0, *accumulate(len(t) + 1 for t in tokens)]
+    if differing == 1:  # all but one token: few enough keys, and more telling than half a line
+        return [xxh3_64_intdigest(masked[: ends[i]] + b"\n" + masked[ends[i + 1] :], n << 24 | i) for i in range(LEADING, n)]
+    leading, rest = masked[: ends[LEADING]], n - LEADING
+    cuts = [ends[LEADING + rest * i // (differing + 1)] for i in range(differing + 2)]
+    return [xxh3_64_intdigest(leading + masked[a : b - 1], n << 24 | i & 0xFFFFFF) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+
+def _signed(values: list[int]) -> pa.Array:
+    return pa.array(np.array(values, np.uint64).view(np.int64))
+
+
+def _masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        docs, masked = [], []
+        for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+            found = {b" ".join(masked_tokens(line)) for line in text.split(b"\n")} - {b""}
+            masked += found
+            docs += [doc] * len(found)
+        templates = _signed([xxh3_64_intdigest(m) for m in masked])
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), templates, pa.array(masked, pa.binary())], ["_doc", "_template", "_masked"])
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, lines, keys = [], [], []
+        docs, lines, templates = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
             for line in set(text.split(b"\n")):
-                found = template_keys(line)
-                if found:
-                    keys += found
-                    lines += [line_id(line)] * len(found)
-                    docs += [doc] * len(found)
-        signed = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), signed(lines), signed(keys)], ["_doc", "_line", "_template"])
+                tokens = masked_tokens(line)
+                if tokens:
+                    docs.append(doc)
+                    lines.append(line_id(line))
+                    templates.append(xxh3_64_intdigest(b" ".join(tokens)))
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), _signed(lines), _signed(templates)], ["_doc", "_line", "_template"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [part_keys(masked) for masked in batch.column(1).to_pylist()]
+        templates = np.repeat(batch.column(0).to_numpy(), [len(keys) for keys in found])
+        yield pa.RecordBatch.from_arrays([pa.array(templates), _signed([k for keys in found for k in keys])], ["_template", "_key"])
 
 
 @F.arrow_udf(StringType())
@@ -88,6 +111,41 @@ def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written and read again: what was shuffled for them is then removed from disk."""
+    folder = new_output_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _covered(firsts: DataFrame) -> DataFrame:
+    """`_template` of the lines that are like a line of an earlier document, from the distinct masked
+    lines with the first document of each.
+
+    In every round the lines of a key are compared with its first ones. Those like one of them are
+    done; the others go on among themselves, with more first lines in every round, until none is left.
+    """
+    keys = firsts.select("_template", "_masked").mapInArrow(_keys, "_template long, _key long")
+    shared = _stored(keys.groupBy("_key").count().where("count > 1").select("_key"), "shared-keys")
+    left = _stored(keys.join(shared.hint("shuffle_hash"), "_key"), "met-lines")
+    texts = _stored(firsts.join(left.select("_template").distinct(), "_template", "left_semi"), "met-texts")
+    left = left.join(texts.drop("_masked"), "_template")
+    covered, heads_of_key = left.select("_template").limit(0), 1
+    differing = F.size(F.filter(F.zip_with(F.split("_text", " "), F.split("_head_text", " "), lambda a, b: a != b), lambda x: x))
+    while not left.isEmpty():
+        place = F.row_number().over(Window.partitionBy("_key").orderBy("_first", "_template"))
+        heads = _stored(left.withColumn("_place", place).where(F.col("_place") <= heads_of_key).drop("_place"), "line-heads")
+        pairs = left.join(heads.select("_key", F.col("_template").alias("_head"), F.col("_first").alias("_head_first")), "_key")
+        pairs = pairs.where("_head_first < _first").select("_template", "_head").distinct()
+        pairs = pairs.join(texts.select("_template", F.col("_masked").cast("string").alias("_text")), "_template")
+        pairs = pairs.join(texts.select(F.col("_template").alias("_head"), F.col("_masked").cast("string").alias("_head_text")), "_head")
+        alike = _stored(pairs.where(differing * VARIABLE_SHARE <= F.size(F.split("_text", " "))).select("_template").distinct(), "alike-lines")
+        covered = covered.union(alike)
+        left = _stored(left.join(alike, "_template", "left_anti").join(heads, ["_key", "_template"], "left_anti"), "lines-left")
+        heads_of_key *= 4
+    return covered.distinct()
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Cut from `text` every line whose template occurs in another document too.
 
@@ -99,10 +157,13 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     prepare_session(docs.sparkSession)
     kept = [c for c in docs.columns if c != "_doc"]
     docs = docs.select(*kept, F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("_doc"))
-    lines = docs.where(F.col("text").isNotNull()).select("_doc", "text").mapInArrow(_lines, "_doc long, _line long, _template long")
-    recurring = (
-        lines.groupBy("_template").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last")).where("_first < _last").drop("_last")
-    )
-    dropped = lines.join(recurring, "_template").where("_doc > _first").groupBy("_doc").agg(F.collect_set("_line").alias("_dropped"))
+    texts = docs.where(F.col("text").isNotNull()).select("_doc", "text")
+    masked = texts.mapInArrow(_masked_lines, "_doc long, _template long, _masked binary")
+    firsts = masked.groupBy("_template").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last"), F.min("_masked").alias("_masked"))
+    firsts = _stored(firsts, "masked-lines")
+    covered = _covered(firsts.drop("_last")).withColumn("_covered", F.lit(True))
+    recurring = firsts.drop("_masked").join(covered, "_template", "left").where("_first < _last or _covered").drop("_last")
+    lines = texts.mapInArrow(_lines, "_doc long, _line long, _template long").join(recurring, "_template")
+    dropped = lines.where("_doc > _first or _covered").groupBy("_doc").agg(F.collect_set("_line").alias("_dropped"))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(_without(F.when(F.col("_dropped").isNotNull(), F.col("text")), "_dropped"))
     return docs.join(dropped, "_doc", "left").withColumn("text", text).select(*kept)

@@ -108,6 +108,22 @@ def test_short_lines_and_unspaced_scripts_recur(spark):
     assert got == {1: rows[0][1], 2: "43\nown"}
 
 
+def test_templates_vary_anywhere_in_a_line(spark):
+    """Lines are made up; the result is compared with all pairs."""
+    rng = random.Random(6)
+    lines = ["Posted on by Anna Smith in the general news section", "Posted on by John Brown in the general news section"]
+    for _ in range(40):
+        words = rng.choices("abcdefgh", k=rng.randrange(5, 40))
+        for _ in range(4):
+            lines.append(" ".join(rng.choice("xyz") if i > 1 and rng.random() < 0.12 else w for i, w in enumerate(words)))
+    like = lambda a, b: len(a) == len(b) and a[:2] == b[:2] and 5 * sum(x != y for x, y in zip(a, b)) <= len(a)
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    left = {r["doc_id"]: r["text"].split() for r in got if r["text"]}
+    assert 1 not in left
+    assert not [(i, j) for i in left for j in left if i < j and like(left[i], left[j])]
+    assert all(i in left or any(like(lines[i].split(), lines[j].split()) for j in range(i)) for i in range(len(lines)))
+
+
 def test_suffix_tree_scores(spark, odd, empty):
     got = suffix_tree.score_texts(odd, F.lit(True)).collect()
     counts = Counter(w for t in [*ODD, ""] for w in [*(t or "").encode().lower().split(), b"\n"])
