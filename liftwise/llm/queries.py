@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwise.llm import bpe, language, line_templates, quality, simhash, string_tiling, suffix_tree, toxicity, warc
+from liftwise.llm import (
+    bpe,
+    jaccard_join,
+    language,
+    line_templates,
+    merkle,
+    phrases,
+    quality,
+    simhash,
+    string_tiling,
+    suffix_tree,
+    toxicity,
+    warc,
+)
 from liftwise.llm.text import fold
 from liftwise.session import new_output_dir
 
@@ -85,3 +99,27 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return warc.read_warc(spark, folder).where("record_type != 'gap'").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash trees over all documents, by language, and what they tell of altered texts: every third
+    document, by its id's checksum, is checked with its capitals lowered."""
+    digest = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = digest(F.col("text"))
+    docs = table(spark, base_dir, "documents").select("doc_id", "lang", leaf.alias("leaf"), F.when(fold(3) == 0, digest(altered)).alias("altered"))
+    proved = merkle.manifest(docs, "doc_id", "lang", "leaf")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, base_dir, "documents"), min_count=30, keep=2000)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of every document whose five-word shingles agree with others' to 80 percent or more."""
+    return jaccard_join.similar_documents(table(spark, base_dir, "documents"), shingle=5, percent=80)
