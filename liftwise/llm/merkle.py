@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from liftwise.llm.text import prepare_session
 
-STEP = "struct<before: string, after: string>"
+STEPS = "array<struct<before: binary, after: binary>>"
+# Up to this many trees, what is known of each is sent to all tasks: less than 1 MB.
+BROADCAST_TREES = 10_000
 
 
 def row_digest(*fields: Column) -> Column:
@@ -44,57 +46,70 @@ def sibling_positions(position: Column, fanout: int) -> Column:
     return F.array(*[position - slot + (slot + shift) % fanout for shift in range(1, fanout)])
 
 
+def _joined(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(b""), lambda all_, d: F.concat(all_, d))
+
+
+def _hex(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
 def with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """The nodes (`tree`, `position`, `size`, `digest`), each with the digests `before` and `after`
-    it in its run."""
+    """The nodes (`tree`, `position`, `digest`), each with the digests `before` and `after` it in
+    its run, as bytes."""
     asked = nodes.select("tree", "position", F.explode(sibling_positions(F.col("position"), fanout)).alias("sibling"))
-    others = nodes.select("tree", F.col("position").alias("sibling"), "digest")
-    found = asked.where("sibling < position").join(others, ["tree", "sibling"]), asked.where("sibling > position").join(others, ["tree", "sibling"])
-    sides = [s.select("tree", "position", F.lit(i).alias("side"), "sibling", "digest") for i, s in enumerate(found)]
-    ordered = lambda side: F.array_join(
-        F.transform(F.array_sort(F.collect_list(F.when(F.col("side") == side, F.struct("sibling", "digest")))), lambda s: s["digest"]), ""
+    others = nodes.select("tree", F.col("position").alias("sibling"), F.unhex("digest").alias("digest"))
+    run = asked.join(others, ["tree", "sibling"]).groupBy("tree", "position").agg(F.array_sort(F.collect_list(F.struct("sibling", "digest"))).alias("run"))
+    side = lambda test: _joined(F.filter("run", test)["digest"])
+    beside = run.select(
+        "tree", "position",
+        side(lambda s: s["sibling"] < F.col("position")).alias("before"),
+        side(lambda s: s["sibling"] > F.col("position")).alias("after"),
     )
-    beside = sides[0].unionByName(sides[1]).groupBy("tree", "position").agg(ordered(0).alias("before"), ordered(1).alias("after"))
-    return nodes.join(beside, ["tree", "position"], "left").withColumns({c: F.coalesce(c, F.lit("")) for c in ("before", "after")})
-
-
-def build_trees(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
-    """Hash trees over leaves (`tree`, `position`, `size`, `digest`), `size` being the tree's number
-    of leaves. Returns the trees' roots (`tree`, `digest`) and each leaf's `path`: the digests
-    beside it and beside all nodes above it."""
-    levels, level = [], leaves
-    roots = leaves.where("size = 1").select("tree", "digest")
-    while level.where("size > 1").limit(1).count():
-        nodes = with_siblings(level.where("size > 1"), fanout).checkpoint()
+    return nodes.join(beside, ["tree", "position"], "left").withColumns({c: F.coalesce(c, F.lit(b"")) for c in ("before", "after")})
+
+
+def climb(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
+    """Build trees over leaves (`tree`, `position`, `size`, `digest`), `size` being the tree's number
+    of leaves. Returns all levels with their siblings, leaves first, and the roots (`tree`, `digest`)."""
+    levels, level, roots = [], leaves, leaves.where("size = 1").select("tree", "digest")
+    while True:
+        nodes = with_siblings(level, fanout).checkpoint()
         levels.append(nodes)
-        level = nodes.where(F.col("position") % fanout == 0).select(
+        parents = nodes.where((F.col("size") > 1) & (F.col("position") % fanout == 0)).select(
             "tree",
-            (F.col("position") / fanout).cast("long").alias("position"),
+            F.floor(F.col("position") / fanout).alias("position"),
             F.ceil(F.col("size") / fanout).alias("size"),
-            F.sha2(F.concat("before", "digest", "after"), 256).alias("digest"),
+            F.sha2(F.concat(_hex(F.col("before")), "digest", _hex(F.col("after"))), 256).alias("digest"),
         )
-        roots = roots.unionByName(level.where("size = 1").select("tree", "digest"))
-    paths = None
+        roots = roots.unionByName(parents.where("size = 1").select("tree", "digest"))
+        level = parents.where("size > 1")
+        if not level.limit(1).count():
+            return levels, roots
+
+
+def descend(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
+    """The leaves with the `path` of each: the digests beside it and beside all nodes above it,
+    followed by the path that `tops` holds for its tree. Further columns of `tops` are handed down."""
+    above = tops.withColumns({"position": F.lit(0).cast("long"), "size": F.lit(1).cast("long")})
+    handed = [c for c in above.columns if c not in ("tree", "position", "size", "path")]
     for nodes in reversed(levels):
-        step = nodes.select("tree", "position", F.array(F.struct("before", "after")).alias("path"))
-        if paths is not None:
-            above = paths.select("tree", F.col("position").alias("parent"), F.col("path").alias("rest"))
-            step = step.withColumn("parent", (F.col("position") / fanout).cast("long")).join(above, ["tree", "parent"], "left")
-            step = step.select("tree", "position", F.concat("path", F.coalesce("rest", F.array().cast(f"array<{STEP}>"))).alias("path"))
-        paths = step
-    if paths is None:
-        paths = leaves.select("tree", "position", F.array().cast(f"array<{STEP}>").alias("path")).limit(0)
-    return roots, paths
+        parents = above.withColumnsRenamed({"position": "_position", "size": "_size", "path": "_path"})
+        nodes = nodes.withColumns({"_position": F.floor(F.col("position") / fanout), "_size": F.ceil(F.col("size") / fanout)})
+        step = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast(STEPS))
+        below = nodes.join(parents, ["tree", "_position", "_size"]).withColumn("path", F.concat(step, "_path")).drop("_position", "_size", "_path", "before", "after")
+        above = below.select("tree", "position", "size", "path", *handed).unionByName(tops.withColumns({"position": F.lit(0).cast("long"), "size": F.lit(1).cast("long")}))
+    return below
 
 
 def proof_digest(path: Column) -> Column:
     """SHA-256 of all digests in a path, from the leaf upwards."""
-    return F.sha2(F.array_join(F.transform(path, lambda s: F.concat(s["before"], s["after"])), ""), 256)
+    return F.sha2(F.array_join(F.transform(path, lambda s: _hex(F.concat(s["before"], s["after"]))), ""), 256)
 
 
 def folded(leaf: Column, path: Column) -> Column:
     """The root that follows from a leaf's digest and its path."""
-    return F.aggregate(path, leaf, lambda d, s: F.sha2(F.concat(s["before"], d, s["after"]), 256))
+    return F.aggregate(path, leaf, lambda d, s: F.sha2(F.concat(_hex(s["before"]), d, _hex(s["after"])), 256))
 
 
 def manifest(rows: DataFrame, key: str, group: str, digest: str, fanout: int = 8) -> DataFrame:
@@ -104,27 +119,19 @@ def manifest(rows: DataFrame, key: str, group: str, digest: str, fanout: int = 8
     Returns the rows' columns with `subroot`, `root` and `path`. Each `fanout` consecutive nodes
     have a parent; the last run may be shorter, even a single node. A lone leaf is its group's
     root. Rows with equal keys stand in the order of their digests, so that repeated rows give the
-    same trees in any run. Without rows there are no trees. The names `subroot`, `root`, `path`,
-    `tree`, `position` and `size` are the result's own.
+    same trees in any run. Without rows the result is empty.
     """
     prepare_session(rows.sparkSession)
-    placed = with_position(rows, group, key, digest)
-    groups = placed.groupBy(group).agg(F.min("position").alias("start"), F.count(F.lit(1)).alias("size"))
-    groups = with_position(groups.withColumnRenamed(group, "_group"), "start").withColumnRenamed("position", "tree")
-    here = placed.join(groups, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
-    here = here.withColumn("position", F.col("position") - F.col("start")).drop("start").checkpoint()
-    roots, paths = build_trees(here.select("tree", "position", "size", F.col(digest).alias("digest")), fanout)
-    roots = roots.checkpoint()
-    tops = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("position"), F.lit(roots.count()).cast("long").alias("size"), "digest")
-    root, above = build_trees(tops, fanout)
-    top = root.first()
-    above = above.select(F.col("position").alias("tree"), F.col("path").alias("above"))
-    upper = roots.withColumnRenamed("digest", "subroot").join(above, "tree", "left")
-    none = F.array().cast(f"array<{STEP}>")
-    return (
-        here.join(paths, ["tree", "position"], "left")
-        .join(upper, "tree")
-        .withColumn("path", F.concat(F.coalesce("path", none), F.coalesce("above", none)))
-        .withColumn("root", F.lit(top["digest"] if top else None).cast("string"))
-        .drop("tree", "position", "size", "above")
-    )
+    inner = rows.select(F.struct(*rows.columns).alias("row"), F.col(group).alias("group"), F.col(key).alias("key"), F.col(digest).alias("digest"))
+    placed = with_position(inner, "group", "key", "digest")
+    groups = with_position(placed.groupBy("group").agg(F.min("position").alias("start"), F.count(F.lit(1)).alias("size")), "start")
+    groups = groups.select(F.col("group").alias("_group"), "start", "size", F.col("position").alias("tree")).checkpoint()
+    trees = groups.count()
+    known = F.broadcast(groups) if trees <= BROADCAST_TREES else groups
+    leaves = placed.join(known, F.col("group").eqNullSafe(F.col("_group"))).drop("_group", "group", "key")
+    levels, roots = climb(leaves.withColumn("position", F.col("position") - F.col("start")).drop("start"), fanout)
+    tops = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("position"), F.lit(trees).cast("long").alias("size"), "digest")
+    top_levels, root = climb(tops.checkpoint(), fanout)
+    root = root.select("tree", F.col("digest").alias("root"), F.array().cast(STEPS).alias("path"))
+    subroots = descend(top_levels, root, fanout).select(F.col("position").alias("tree"), F.col("digest").alias("subroot"), "root", "path").checkpoint()
+    return descend(levels, subroots, fanout).select("row.*", "subroot", "root", "path")
