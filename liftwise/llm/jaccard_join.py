@@ -114,14 +114,15 @@ def _alike(percent: int):
     return F.arrow_udf(compare, "boolean")
 
 
-def link_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (`src`, `dst`) that connect all sets whose intersection is at least `percent` of their union.
+def group_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Group (`set`, `label`) of every set over links between sets whose intersection is at least
+    `percent` of their union; sets without a link may be absent.
 
-    Sets that share a rare member are compared with the first of them, then with the next 16, 256
+    Sets that share a rare member are compared with the first of them, then with the next 64, 4096
     and so on. In between, sets already connected are set aside, so that a group of like sets costs
     one comparison each and not one for each pair. Sets that stay apart are all compared.
     """
-    links = None
+    links, labels = None, sets.select("set", F.col("set").alias("label")).limit(0)
     open_ = rare_members(sets, percent).withColumn("label", F.col("set")).checkpoint()
     ahead = 1
     while open_.limit(1).count():
@@ -138,13 +139,15 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         members = pairs.join(sets, "set").join(sets.select(F.col("set").alias("head_set"), F.col("members").alias("head_members")), "head_set")
         found = members.where(_alike(percent)("members", "head_members")).select(F.col("set").alias("src"), F.col("head_set").alias("dst")).checkpoint()
         links = found if links is None else links.unionByName(found)
-        labels = connected_components(sets.select(F.col("set").alias("node")), links).withColumnRenamed("node", "set")
+        linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        labels = connected_components(linked, links).withColumnRenamed("node", "set").checkpoint()
         last = first.groupBy("member").agg(F.max("set").alias("last"))
-        rest = open_.drop("label").join(last, "member").where("`set` > last").drop("last").join(labels, "set").checkpoint()
+        rest = open_.drop("label").join(last, "member").where("`set` > last").drop("last").join(labels, "set", "left")
+        rest = rest.withColumn("label", F.coalesce("label", "set")).checkpoint()
         apart = rest.groupBy("member").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("member")
         open_ = rest.join(apart, "member", "left_semi").checkpoint()
-        ahead *= 16
-    return sets.sparkSession.createDataFrame([], "src long, dst long") if links is None else links
+        ahead *= 64
+    return labels
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -164,10 +167,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     table = spark.sparkContext.broadcast(bit_table(shared, "member"))
     keep = docs.select("text").mapInArrow(_promising(shingle, percent, table), "set long, members array<long>")
     sets = keep.groupBy("set").agg(F.first("members").alias("members")).checkpoint()
-    groups = connected_components(sets.select(F.col("set").alias("node")), link_sets(sets, percent))
-    joined = groups.where("node != label").select(F.col("node").alias("set"), "label")
-    joined = joined.unionByName(joined.select(F.col("label").alias("set"), "label").distinct())
-    ids = described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first")).join(joined, "set", "left")
+    ids = described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first")).join(group_sets(sets, percent), "set", "left")
     ids = ids.withColumn("label", F.coalesce("label", "set"))
     smallest = ids.groupBy("label").agg(F.min("first").alias("component_id"))
     by_set = ids.join(smallest, "label").select("set", "component_id")
