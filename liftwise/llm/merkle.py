@@ -16,6 +16,8 @@ from liftwise.llm.text import prepare_session
 STEPS = "array<struct<before: binary, after: binary>>"
 # Up to this many trees, what is known of each is sent to all tasks: less than 1 MB.
 BROADCAST_TREES = 10_000
+# A level with no more nodes than this is worked on by one task, without shuffles.
+ONE_TASK = 50_000
 
 
 def row_digest(*fields: Column) -> Column:
@@ -84,8 +86,11 @@ def climb(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
         )
         roots = roots.unionByName(parents.where("size = 1").select("tree", "digest"))
         level = parents.where("size > 1")
-        if not level.limit(1).count():
+        left = level.count()
+        if not left:
             return levels, roots
+        if left <= ONE_TASK:
+            level = level.coalesce(1)
 
 
 def descend(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
