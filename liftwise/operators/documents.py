@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from liftwise import config
 from liftwise.functions import columns as C
-from liftwise.operators import balance, profile, strength, summary, timeline
+from liftwise.operators import balance, platform, profile, strength, summary, timeline
 from liftwise.operators.summary import K
 
 
@@ -245,3 +245,30 @@ def workout_history(sets: DataFrame, index: int | None = None, days: int = 3) ->
         ).alias("workouts")
     )
     return day.select(K, F.date_format("date", "yyyy-MM-dd").alias("date"), "workouts")
+
+
+def lookup_pages(sets: DataFrame, categories: list[str]) -> DataFrame:
+    """The page behind every month and category an athlete can pick.
+
+    Each athlete has a month page for every calendar month from the first to the last with sets,
+    and a page for every category. What wasn't logged shows as zeros or an empty list; the totals
+    of category pages are null."""
+    top = "array<struct<exercise: string, volume: double>>"
+    months = timeline.monthly_summary(sets)
+    spans = sets.groupBy(K).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    every = spans.select(K, F.explode(platform.months_from(F.col("first"), F.col("last"))).alias("month"))
+    zeros = {"workouts": F.lit(0), "sets": F.lit(0), "volume": F.lit(0.0), "duration_minutes": F.lit(0.0), "top_exercises": F.array().cast(top)}
+    month_pages = every.join(months, [K, "month"], "left").select(
+        K, F.lit("month").alias("kind"), F.col("month").alias("page"), *[F.coalesce(c, zero).alias(c) for c, zero in zeros.items()]
+    )
+    ranked = F.array_sort(F.collect_list(F.struct("rank", F.col("exercise_title").alias("exercise"), F.col("total_volume").alias("volume"))))
+    lists = summary.top_exercises_per_category(sets).groupBy(K, "category").agg(
+        F.transform(ranked, lambda e: F.struct(e["exercise"].alias("exercise"), e["volume"].alias("volume"))).alias("top_exercises")
+    )
+    picks = spans.select(K, F.explode(F.array(*map(F.lit, categories))).alias("category"))
+    category_pages = picks.join(lists, [K, "category"], "left").select(
+        K, F.lit("category").alias("kind"), F.col("category").alias("page"), F.lit(None).cast("bigint").alias("workouts"), F.lit(None).cast("bigint").alias("sets"),
+        F.lit(None).cast("double").alias("volume"), F.lit(None).cast("double").alias("duration_minutes"),
+        F.coalesce("top_exercises", zeros["top_exercises"]).alias("top_exercises"),
+    )
+    return month_pages.unionByName(category_pages)

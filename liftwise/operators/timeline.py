@@ -259,3 +259,17 @@ def weekly_streaks(sets: DataFrame) -> DataFrame:
     )
     longest = F.max("weeks").over(Window.partitionBy(K))
     return runs.select(K, "streak_start", "streak_end", "weeks", (F.col("weeks") == longest).alias("is_longest"))
+
+
+def training_load_ratio(sets: DataFrame) -> DataFrame:
+    """Volume of the last seven days against the weekly average of the last four weeks.
+
+    One row per athlete and training day. The windows run over calendar days, so days without
+    training count as zero. The ratio is null until four weeks are on record, and without volume."""
+    days = sets.groupBy(K, "date").agg(F.sum("volume").alias("volume"))
+    by_day = Window.partitionBy(K).orderBy(F.unix_date("date"))
+    last = lambda n: F.sum("volume").over(by_day.rangeBetween(1 - n, 0))
+    first = F.min("date").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    ready = (F.datediff("date", "first_date") >= 27) & (F.col("volume_28d") > 0)
+    rows = days.select(K, "date", last(7).alias("volume_7d"), last(28).alias("volume_28d"), first.alias("first_date"))
+    return rows.select(K, "date", "volume_7d", "volume_28d", F.when(ready, F.col("volume_7d") / (F.col("volume_28d") / 4)).alias("load_ratio"))

@@ -4,9 +4,10 @@ landed tables, and returns the result as a lazy DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftwise.operators import balance, documents, model, platform, profile, quality, strength, summary, timeline
-from liftwise.plans import jobs
+from liftwise.operators import balance, corrections, documents, model, next_weight, platform, prepare, profile, quality, strength, summary, timeline
+from liftwise.plans import jobs, store
 from liftwise.plans.inputs import Inputs
 from liftwise.session import new_output_dir
 
@@ -487,3 +488,55 @@ def workout_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive training weeks per athlete, with the longest marked."""
     return timeline.weekly_streaks(Inputs(spark, base_dir).sets)
+
+
+def exercise_pairings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exercises trained in one session more or less often than by chance, across all athletes."""
+    return platform.exercise_pairings(Inputs(spark, base_dir).uncategorised_sets)
+
+
+def athlete_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new athletes who train in each later month."""
+    return platform.athlete_retention(Inputs(spark, base_dir).uncategorised_sets)
+
+
+def month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each month's training had arrived by the end of that and every later month."""
+    parsed = prepare.with_parsed_times(Inputs(spark, base_dir).set_log).where(prepare.is_valid_line())
+    return platform.month_completeness(parsed.select("athlete_id", "title", F.col("start_ts").alias("start_time"), "landed_at"))
+
+
+def export_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every set that an athlete added, removed or edited between two exports of a session."""
+    inp = Inputs(spark, base_dir)
+    return corrections.export_change_log(inp.uncategorised_sets, inp.export_files)
+
+
+def repair_weight_typos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store sets with weights typed ten times too heavy corrected, and list the corrections."""
+    return jobs.repair_weight_typos(Inputs(spark, base_dir, dedupe=True), new_output_dir(spark, "repair_weight_typos"))
+
+
+def unify_exercise_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Common names for spellings that differ only in case, spacing or punctuation."""
+    return jobs.run(spark, base_dir, jobs.unify_exercise_names, "unify_exercise_names")
+
+
+def training_load_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last seven days' volume against the weekly average of four weeks, per training day."""
+    return timeline.training_load_ratio(Inputs(spark, base_dir, dedupe=True).sets)
+
+
+def next_weight_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn which top weight each athlete will lift the next time they do an exercise."""
+    return next_weight.next_weight_model(Inputs(spark, base_dir, dedupe=True).sets, new_output_dir(spark, "next_weight_model"))
+
+
+def dashboard_lookup_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The page behind every month and category an athlete can pick, empty ones included."""
+    return jobs.run(spark, base_dir, jobs.dashboard_lookup_pages, "dashboard_lookup_pages")
+
+
+def publish_from_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepare and store the sets once, and publish the dashboard's tables from the store."""
+    return jobs.run(spark, base_dir, store.publish_from_store, "publish_from_store")

@@ -3,15 +3,20 @@
 An export has a header and one row per set; notes may hold commas, quotes and line
 breaks, so files are parsed with `multiLine` (each file is then read by one task,
 which also keeps its lines in order). Columns are bound by header name and cast to
-the fixed types; text that does not convert (such as `NA`) becomes null. Exports with
-a different header layout are read separately and combined with `union_exports`.
+the fixed types; text that does not convert (such as `NA`) becomes null.
+`read_export_folder` binds every file by its own header, `read_exports` all by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from liftwise.session import ship_package
 from liftwise.sources.tables import SET_LOG_SCHEMA
 
 EXPORT_COLUMNS = (
@@ -35,41 +40,60 @@ def read_exports(spark: SparkSession, path: str, athlete_id: int | None = None,
     return to_lines(raw, athlete_id)
 
 
-def header_layouts(spark: SparkSession, path: str, glob: str = "*.csv") -> dict[str, list[str]]:
-    """Group the export files below `path` by their header line.
-
-    The first line of every file is its header (header names hold no line breaks). The
-    result maps each distinct header to its files (the same file list that Spark's file
-    index holds on the driver); it has one entry per layout."""
-    lines = (
-        spark.read.option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("pos"), "value")
-    )
-    headers = lines.groupBy("file").agg(F.min_by("value", "pos").alias("header")).withColumn(
-        "file", F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
-    )
-    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return {r.header: list(r.files) for r in layouts.collect()}
+# What is known of a line's file, and how many columns a file may have, unknown ones included.
+FILE_COLUMNS = ("_path", "_mtime", "athlete_id")
+MOST_COLUMNS = 40
+
+
+def _bind_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bind rows to columns by their own file's header. They come as path, modification time and
+    athlete of the file, then the text of each column. As one task reads a whole file in order, the
+    first row of a file is its header; it leaves."""
+    current, header = None, []
+    for batch in batches:
+        files, begin = batch.column(0), 0
+        while begin < batch.num_rows:
+            # Rows of one file lie together, so the run ends where the name differs.
+            file = files[begin].as_py()
+            differs = pc.index(pc.not_equal(files.slice(begin), file), True).as_py()
+            end = batch.num_rows if differs < 0 else begin + differs
+            if file != current:
+                current = file
+                header = [(batch.column(i)[begin].as_py() or "").strip("\ufeff ") for i in range(len(FILE_COLUMNS), batch.num_columns)]
+                begin += 1
+            rows = batch.slice(begin, end - begin)
+            columns = [rows.column(len(FILE_COLUMNS) + header.index(c)) if c in header else pa.nulls(rows.num_rows, pa.string()) for c in EXPORT_COLUMNS]
+            if rows.num_rows:
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(FILE_COLUMNS)], *columns], [*FILE_COLUMNS, *EXPORT_COLUMNS])
+            begin = end
 
 
 def read_export_folder(spark: SparkSession, path: str, athlete_id: int | None = None, glob: str = "*.csv") -> DataFrame:
-    """Every export below `path`, whatever its column order or set of columns: files are
-    read once per header layout, bound by name and combined by name."""
-    frames = []
-    for files in header_layouts(spark, path, glob).values():
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(files)
-            .select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"))
+    """Every export below `path`, whatever its column order or set of columns, in one scan.
+
+    The athlete comes from `athlete_id`, or from an `athlete_id=<id>` folder level, so that the
+    folders of all athletes load at once. Columns that a file lacks are null, like empty fields;
+    unknown columns are left out; files with only a header give no lines. Neither lists of files nor
+    a shuffle is needed to tell the headers apart."""
+    ship_package(spark)
+    texts = [f"c{i}" for i in range(MOST_COLUMNS)]
+    owner = "" if athlete_id is not None else ", athlete_id bigint"
+    raw = (
+        spark.read.schema(", ".join(f"{c} string" for c in texts) + owner)
+        .option("header", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("basePath", path)
+        .option("pathGlobFilter", glob)
+        .csv(path)
+        .select(
+            F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"),
+            (F.lit(athlete_id).cast("bigint") if athlete_id is not None else F.col("athlete_id")).alias("athlete_id"), *texts,
         )
-        frames.append(to_lines(raw, athlete_id))
-    if not frames:
-        raise ValueError(f"no export files matching {glob!r} below {path}")
-    return union_exports(*frames)
+    )
+    schema = "_path string, _mtime timestamp, athlete_id bigint, " + ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
+    bound = raw.mapInArrow(_bind_headers, schema)
+    return to_lines(bound.select(*FILE_COLUMNS, *[F.nullif(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS]))
 
 
 def to_lines(raw: DataFrame, athlete_id: int | None = None) -> DataFrame:

@@ -211,3 +211,25 @@ def test_weekly_streaks(sets, spark):
     two_weeks = spark.createDataFrame([(1, "2025-01-06"), (1, "2025-01-15"), (1, "2025-02-03")], "athlete_id long, date string")
     got = {str(r.streak_start): (r.weeks, r.is_longest) for r in timeline.weekly_streaks(two_weeks.withColumn("date", F.to_date("date"))).collect()}
     assert got == {"2025-01-06": (2, True), "2025-02-03": (1, False)}
+
+
+def test_folders_of_several_athletes_with_different_headers(spark):
+    # Made-up exports: reversed columns, a missing and an unknown column, a header alone.
+    files = {
+        "athlete_id=1/Export, 1+1.csv": 'title,start_time,weight_lbs,exercise_notes\n" Push ","7 Jul 2025, 07:05",100.5,"a ""b"",\nc"\nPull,,,\n',
+        "athlete_id=2/b.csv": "weight_lbs,mood,title\n50,good,Legs\nNA,bad,title\n",
+        "athlete_id=2/empty.csv": "title,weight_lbs\n",
+    }
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as f:
+            f.write(text)
+    lines = csv_exports.with_provenance(csv_exports.read_export_folder(spark, root))
+    got = {tuple(r) for r in lines.select("athlete_id", "file_source", "line_no", "title", "start_time", "weight_lbs", "exercise_notes").collect()}
+    assert got == {
+        (1, "Export, 1+1.csv", 1, " Push ", "7 Jul 2025, 07:05", 100.5, 'a "b",\nc'),
+        (1, "Export, 1+1.csv", 2, "Pull", None, None, None),
+        (2, "b.csv", 1, "Legs", None, 50.0, None),
+        (2, "b.csv", 2, "title", None, None, None),
+    }

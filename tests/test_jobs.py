@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from liftwise.operators import documents, expected_sql, summary
+from liftwise.operators import documents, expected_sql, strength, summary
 from liftwise.operators.merge import MERGED_COLUMNS
-from liftwise.plans import jobs
+from liftwise.plans import jobs, store
 from liftwise.plans.inputs import Inputs
 
 
@@ -101,3 +101,50 @@ def test_load_exports_of_an_empty_log(spark, inp):
     empty = Inputs(spark, inp.base_dir)
     empty.set_log = inp.set_log.limit(0)
     assert jobs.load_exports(empty, fresh("empty")).count() == 0
+
+
+def test_publications_equal_their_queries_and_repeat_without_change(spark, inp):
+    root = fresh("store")
+    con = oracle.duck(inp.base_dir)
+    listing = lambda: sorted((os.path.join(d, f), os.path.getmtime(os.path.join(d, f))) for d, _, fs in os.walk(root) for f in fs)
+    first = sorted(tuple(r) for r in store.publish_from_store(inp, root).collect())
+    files = listing()
+    again = sorted(tuple(r) for r in store.publish_from_store(Inputs(spark, inp.base_dir), root).collect())
+    assert again == first and listing() == files
+    folder = next(d for d in os.listdir(root) if d.startswith("publication-"))
+    for name in store.DATASETS:
+        written = spark.read.parquet(os.path.join(root, folder, name))
+        assert not oracle.diff(written, con, expected_sql.query(name)), name
+        assert sum(n for dataset, _, n in first if dataset == name) == written.count()
+
+
+def test_analyses_of_one_year_skip_the_other_years_folders(spark, inp):
+    root = fresh("pruned")
+    store.publish_from_store(inp, root, {"overall_totals": summary.overall_totals})
+    records = strength.strength_records(store.stored_sets(inp, root))
+    scan = records._jdf.queryExecution().executedPlan().toString()
+    assert "year" in scan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_corrected_sets_keep_what_was_typed(spark, inp):
+    typos = jobs.repair_weight_typos(Inputs(spark, inp.base_dir, dedupe=True), out := fresh("typos"))
+    stored = spark.read.parquet(os.path.join(out, "sets"))
+    assert stored.count() == Inputs(spark, inp.base_dir, dedupe=True).sets.count()
+    fixed = stored.where("typed_weight_lbs != weight_lbs")
+    assert fixed.count() == typos.count() > 0
+    assert fixed.where("abs(weight_lbs * 10 - typed_weight_lbs) > 1e-6 or abs(volume - weight_lbs * reps) > 1e-6").count() == 0
+
+
+def test_lookup_pages_are_written_even_if_empty(spark, inp):
+    pages = jobs.dashboard_lookup_pages(inp, out := fresh("pages"))
+    kinds = {r["kind"]: r["n"] for r in pages.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    athletes = inp.sets.select("athlete_id").distinct().count()
+    assert kinds["category"] == athletes * len(os.listdir(os.path.join(out, "pages", "kind=category")))
+    assert pages.where("size(top_exercises) = 0").count() > 0
+
+
+def test_statistics_under_common_names(spark, inp):
+    names = jobs.unify_exercise_names(inp, out := fresh("names"))
+    stats = spark.read.parquet(os.path.join(out, "exercise_stats"))
+    assert stats.agg(F.sum("sets")).first()[0] == inp.sets.count()
+    assert stats.join(names.where("exercise_title != unified_title").select("exercise_title"), "exercise_title", "left_semi").count() == 0

@@ -3,9 +3,12 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from liftwise.operators import components, model, prepare
+from liftwise.operators import components, model, next_weight, prepare
+from liftwise.plans.inputs import Inputs
 from liftwise.sources import tables
 
 
@@ -47,3 +50,24 @@ def test_white_space_of_any_kind_is_collapsed(spark):
 def test_any_number_of_category_rules(spark):
     rules = spark.range(2001).selectExpr("id as rule_id", "'Core' as category", "concat('k', id) as keyword")
     assert len(prepare.load_category_rules(rules)) == 2001
+
+
+def test_next_weights_beat_the_previous_weight(spark, data_dir):
+    inp = Inputs(spark, os.path.join(data_dir, "sf0.01"), dedupe=True)
+    out = os.path.join(tempfile.mkdtemp(prefix="next-"), "run")
+    rows = next_weight.next_weight_model(inp.sets, out).collect()
+    tested = [r for r in rows if r.test_weight is not None]
+    error = lambda c: sum(abs(r[c] - r.latest_weight) / r.latest_weight for r in tested) / len(tested)
+    assert len(tested) > 500 and error("test_weight") < error("previous_weight")
+    assert all(r.next_weight > 0 for r in rows)
+    again = next_weight.predict(PipelineModel.load(os.path.join(out, "model")), spark.read.parquet(os.path.join(out, "history")).where("from_last = 1"), "next_weight")
+    key = lambda r: (r.athlete_id, r.exercise_title)
+    assert {key(r): r.next_weight for r in again.collect()} == pytest.approx({key(r): r.next_weight for r in rows})
+
+
+def test_next_weights_without_any_second_day(spark):
+    # Made-up log: one working set alone.
+    sets = spark.createDataFrame([(1, "Squat", "normal", 100.0, "2025-01-01")], "athlete_id long, exercise_title string, set_type string, weight_lbs double, day string")
+    sets = sets.withColumn("date", F.to_date("day"))
+    out = os.path.join(tempfile.mkdtemp(prefix="next-"), "run")
+    assert [tuple(r) for r in next_weight.next_weight_model(sets, out).collect()] == [(1, "Squat", 100.0, None, None, 100.0)]

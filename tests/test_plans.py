@@ -10,9 +10,9 @@ import pytest
 from liftwise.operators import expected_sql
 from liftwise.plans import queries as Q
 
-# Analyses whose plans legitimately hold a single-partition step: a global count used
-# as a scalar, and a running count over the (calendar-bounded) month table.
-SINGLE_PARTITION_OK = {"exercise_popularity", "platform_monthly_activity"}
+# Analyses whose plans legitimately hold a single-partition step: a global count or
+# latest month used as a scalar, and a running count over the (calendar-bounded) month table.
+SINGLE_PARTITION_OK = {"exercise_popularity", "platform_monthly_activity", "exercise_pairings", "athlete_retention", "month_completeness"}
 WRITES = {"load_exports", "merge_new_exports"}
 NAMES = [n for n in expected_sql.names() if n not in WRITES]
 
