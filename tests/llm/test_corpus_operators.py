@@ -121,7 +121,25 @@ def test_templates_vary_anywhere_in_a_line(spark):
     left = {r["doc_id"]: r["text"].split() for r in got if r["text"]}
     assert 1 not in left
     assert not [(i, j) for i in left for j in left if i < j and like(left[i], left[j])]
-    assert all(i in left or any(like(lines[i].split(), lines[j].split()) for j in range(i)) for i in range(len(lines)))
+    assert all(i in left or any(like(lines[i].split(), left[j]) for j in left if j < i) for i in range(len(lines)))
+
+
+def test_lines_go_only_if_a_like_line_stays(spark):
+    """Made-up lines: numbers alone, mostly numbers, and a chain in which each is like the next."""
+    cut = lambda rows: [r["text"] for r in sorted(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string, _dropped int, _doc int")).collect())]
+    chain = ["s t a b c d e f g h", "s t X Y c d e f g h", "s t X Y Z W e f g h", "s t X Y Z W U V g h"]
+    apart = ["1 2 3 4 5", "6 7 8 9 10", "total 1 2 3 4 5", "total 6 7 8 9 10"]
+    assert cut([(i, t, i, i) for i, t in enumerate(chain)]) == [chain[0], "", chain[2], ""]
+    assert cut([(i, t, i, i) for i, t in enumerate(apart)]) == apart
+
+
+def test_many_lines_with_a_part_in_common(spark):
+    """Made-up lines that share five tokens of twelve, and a few that share all but one."""
+    rng = random.Random(9)
+    rows = ["a long line about it " + " ".join(f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}x" for _ in range(7)) for _ in range(600)]
+    rows += [r.rsplit(" ", 1)[0] + " other" for r in rows[:20]]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if not r["text"]} == set(range(600, 620))
 
 
 def test_suffix_tree_scores(spark, odd, empty):
