@@ -52,6 +52,11 @@ def masked_tokens(line: bytes) -> list[bytes]:
     return tokens
 
 
+def leaf_of(masked: bytes) -> int:
+    """The leaf of the tree to which a line descends: its number of tokens and the leading ones."""
+    return xxh3_64_intdigest(b" ".join(masked.split(b" ", LEADING)[:LEADING]), masked.count(b" "))
+
+
 def part_keys(masked: bytes) -> list[int]:
     """Keys of which two lines of one leaf share at least one if at most a fifth of their tokens differ."""
     tokens = masked.split(b" ")
@@ -91,8 +96,8 @@ def _masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             found = {b" ".join(masked_tokens(line)) for line in text.split(b"\n")} - {b""}
             masked += found
             docs += [doc] * len(found)
-        templates = _signed([xxh3_64_intdigest(m) for m in masked])
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), templates, pa.array(masked, pa.binary())], ["_doc", "_template", "_masked"])
+        templates, leaves = (_signed([f(m) for m in masked]) for f in (xxh3_64_intdigest, leaf_of))
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), templates, leaves, pa.array(masked, pa.binary())], ["_doc", "_template", "_leaf", "_masked"])
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,19 +153,31 @@ def _meeting(lines: DataFrame) -> DataFrame:
     return lines.join(lines.groupBy("_key").count().where("count > 1").select("_key"), "_key", "left_semi")
 
 
+def _in_shared_leaf(table):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_table(batch.column(2).to_numpy().view(np.uint64), table.value))).select([0, 1])
+
+    return keep
+
+
 def _met_lines(firsts: DataFrame) -> DataFrame:
-    """(`_template`, `_key`) of the lines that meet others. Keys are made twice: the first time only
-    to learn which ones lines share, so that the many others are never moved."""
-    texts, schema = firsts.select("_template", "_masked"), "_template long, _key long"
+    """(`_template`, `_key`) of the lines that meet others. Only leaves with several lines count.
+    Keys are made twice: the first time only to learn which ones lines share, so that the many
+    others are never moved."""
+    send, schema = firsts.sparkSession.sparkContext.broadcast, "_template long, _key long"
+    leaves = send(bit_table(firsts.groupBy("_leaf").count().where("count > 1"), "_leaf"))
+    texts = firsts.select("_template", "_masked", "_leaf").mapInArrow(_in_shared_leaf(leaves), "_template long, _masked binary")
     shared = texts.mapInArrow(_keys(part_keys), schema).groupBy("_key").count().where("count > 1")
-    table = firsts.sparkSession.sparkContext.broadcast(bit_table(shared, "_key"))
-    met = _stored(_meeting(texts.mapInArrow(_keys(part_keys, table), schema)), "met-lines")
+    found = _stored(texts.mapInArrow(_keys(part_keys, send(bit_table(shared, "_key"))), schema), "found-keys")
+    met = _stored(_meeting(found), "met-lines")
     crowded = met.groupBy("_key").count().where(F.col("count") > CROWD).select("_key")
-    few, many = F.size(F.split(F.col("_masked").cast("string"), " ")) >= 2 * VARIABLE_SHARE, met.join(crowded, "_key", "left_semi")
-    long = texts.where(few & (F.octet_length("_masked") < LONGEST_PAIRED)).join(many.select("_template").distinct(), "_template", "left_semi")
+    several, many = F.size(F.split(F.col("_masked").cast("string"), " ")) >= 2 * VARIABLE_SHARE, met.join(crowded, "_key", "left_semi")
+    long = texts.where(several & (F.octet_length("_masked") < LONGEST_PAIRED)).join(many.select("_template").distinct(), "_template", "left_semi")
     long = _stored(long, "crowded-lines")
+    paired = _stored(long.mapInArrow(_keys(pair_keys), schema), "paired-keys")
     rest = met.join(crowded, "_key", "left_anti").unionByName(many.join(long.select("_template"), "_template", "left_anti").select("_template", "_key"))
-    return _stored(rest.unionByName(_meeting(long.mapInArrow(_keys(pair_keys), schema))), "parted-lines")
+    return _stored(rest.unionByName(_meeting(paired)), "parted-lines")
 
 
 def _covered(firsts: DataFrame) -> DataFrame:
@@ -172,7 +189,7 @@ def _covered(firsts: DataFrame) -> DataFrame:
     it go. The others go on, with more first lines in every round, until none is left.
     """
     left = _met_lines(firsts)
-    texts = _stored(firsts.join(left.select("_template").distinct(), "_template", "left_semi"), "met-texts")
+    texts = _stored(firsts.drop("_leaf").join(left.select("_template").distinct(), "_template", "left_semi"), "met-texts")
     left = left.join(texts.drop("_masked"), "_template")
     covered, heads_of_key = left.select("_template").limit(0), 4
     tokens = F.zip_with(F.split("_text", " "), F.split("_head_text", " "), lambda a, b: F.when(a != b, 0).when(a == "<*>", 1).otherwise(2))
@@ -208,11 +225,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     columns = docs.columns
     docs = docs.select(F.struct(*columns).alias("_row"), "text", F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("_doc"))
     texts = docs.where(F.col("text").isNotNull()).select("_doc", "text")
-    masked = texts.mapInArrow(_masked_lines, "_doc long, _template long, _masked binary")
-    firsts = masked.groupBy("_template").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last"), F.min("_masked").alias("_masked"))
+    masked = texts.mapInArrow(_masked_lines, "_doc long, _template long, _leaf long, _masked binary")
+    firsts = masked.groupBy("_template").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last"), F.min("_leaf").alias("_leaf"), F.min("_masked").alias("_masked"))
     firsts = _stored(firsts, "masked-lines")
     covered = _covered(firsts.drop("_last")).withColumn("_covered", F.lit(True))
-    recurring = firsts.drop("_masked").join(covered, "_template", "left").where("_first < _last or _covered").drop("_last")
+    recurring = firsts.drop("_masked", "_leaf").join(covered, "_template", "left").where("_first < _last or _covered").drop("_last")
     lines = texts.mapInArrow(_lines, "_doc long, _line long, _template long").join(recurring, "_template")
     dropped = lines.where("_doc > _first or _covered").groupBy("_doc").agg(F.collect_set("_line").alias("_dropped"))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(_without(F.when(F.col("_dropped").isNotNull(), F.col("text")), "_dropped"))

@@ -125,6 +125,7 @@ def manifest(rows: DataFrame, key: str, group: str, digest: str, fanout: int = 8
     have a parent; the last run may be shorter, even a single node. A lone leaf is its group's
     root. Rows with equal keys stand in the order of their digests, so that repeated rows give the
     same trees in any run. Without rows the result is empty.
+    Columns of the rows that are named like a result are left out.
     """
     prepare_session(rows.sparkSession)
     inner = rows.select(F.struct(*rows.columns).alias("row"), F.col(group).alias("group"), F.col(key).alias("key"), F.col(digest).alias("digest"))
@@ -139,4 +140,5 @@ def manifest(rows: DataFrame, key: str, group: str, digest: str, fanout: int = 8
     top_levels, root = climb(tops.checkpoint(), fanout)
     root = root.select("tree", F.col("digest").alias("root"), F.array().cast(STEPS).alias("path"))
     subroots = descend(top_levels, root, fanout).select(F.col("position").alias("tree"), F.col("digest").alias("subroot"), "root", "path").checkpoint()
-    return descend(levels, subroots, fanout).select("row.*", "subroot", "root", "path")
+    results = ["subroot", "root", "path"]
+    return descend(levels, subroots, fanout).select(*[F.col("row")[c].alias(c) for c in rows.columns if c not in results], *results)
