@@ -118,7 +118,7 @@ def group_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Group (`set`, `label`) of every set over links between sets whose intersection is at least
     `percent` of their union; sets without a link may be absent.
 
-    Sets that share a rare member are compared with the first of them, then with the next 4, 16
+    Sets that share a rare member are compared with the first of them, then with the next 64, 4096
     and so on. In between, sets already connected are set aside, so that a group of like sets costs
     one comparison each and not one for each pair. Sets that stay apart are all compared.
     """
@@ -146,7 +146,7 @@ def group_sets(sets: DataFrame, percent: int) -> DataFrame:
         rest = rest.withColumn("label", F.coalesce("label", "set")).checkpoint()
         apart = rest.groupBy("member").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("member")
         open_ = rest.join(apart, "member", "left_semi").checkpoint()
-        ahead *= 4
+        ahead *= 64
     return labels
 
 
