@@ -8,7 +8,7 @@ the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftwise import config
@@ -202,6 +202,11 @@ def progress_sections(sets: DataFrame, export_files: DataFrame) -> dict[str, Dat
 
 
 
+def one_decimal(value: Column) -> Column:
+    """Rounded by the number's exact binary value: 72.45 is stored slightly above and gives 72.5."""
+    return F.replace(F.format_number(value, 1), F.lit(","), F.lit("")).cast("double")
+
+
 def workout_history(sets: DataFrame, index: int | None = None, days: int = 3) -> DataFrame:
     """Training days, newest first, each with its workouts, their exercises and sets.
 
@@ -225,7 +230,7 @@ def workout_history(sets: DataFrame, index: int | None = None, days: int = 3) ->
         F.min(seen).alias("_seen"),
         F.count(F.lit(1)).alias("sets"),
         F.sum("reps").cast("bigint").alias("total_reps"),
-        F.bround(F.avg("weight_lbs"), 1).alias("avg_weight"),
+        one_decimal(F.avg("weight_lbs")).alias("avg_weight"),
         F.sum("volume").alias("_volume"),
         F.transform(F.sort_array(F.collect_list(detail)), lambda e: e.dropFields("_seen")).alias("set_details"),
     )

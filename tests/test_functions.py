@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftwise.functions import columns as C
 from liftwise.operators import strength
+from liftwise.operators.documents import one_decimal
 
 
 def scalar(spark, col):
@@ -91,3 +92,9 @@ def test_transforms_compose_to_the_prepared_columns(spark):
     assert (bench.volume, bench.workout_duration, bench.quarter, bench.period, bench.category) == (1800.0, 60.0, "Q3", "Later", "Chest")
     assert (bench.estimated_1rm, bench.epley_1rm, bench.rep_range, bench.slug) == (210.0, 210.0, "Moderate (6-12)", "bench_press_barbell")
     assert (plank.weight_lbs, plank.reps, plank.exercise_notes, plank.period, plank.month) == (0.0, 0, "", "Q1", "2025-01")
+
+
+def test_one_decimal_rounds_as_python_does(spark):
+    values = [72.45, 72.35, 0.25, 1234.55, -1.25, 0.0, 99.95, 2.675]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", one_decimal(F.col("v")).alias("r")).collect()
+    assert {r.v: r.r for r in rows} == {v: round(v, 1) for v in values}
