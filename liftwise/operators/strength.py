@@ -432,3 +432,21 @@ def strength_forecast(sets: DataFrame, year: int = config.REPORT_YEAR, factor: f
         K, "lift", "months_used", "slope_per_month", forecast.alias("forecast_1rm"), "goal_1rm",
         (forecast >= F.col("goal_1rm")).alias("reaches_goal"),
     )
+
+
+def rpe_load_trend(sets: DataFrame) -> DataFrame:
+    """Mean rated effort (RPE) against volume per lift family and week, to spot fatigue.
+
+    Weeks begin on Monday. Unrated sets count for the volume but not for the mean. Beside each week
+    stand the values of the latest earlier week with a rating."""
+    lifted = family_sets(sets.where(is_normal() & (F.col("weight_lbs") > 0)))
+    rated = F.when(F.col("rpe") > 0, F.col("rpe"))
+    weeks = lifted.groupBy(K, "lift", F.to_date(F.date_trunc("week", F.col("date"))).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("sets"), F.count(rated).alias("rated_sets"), F.sum("volume").alias("volume"), F.avg(rated).alias("mean_rpe")
+    )
+    earlier = Window.partitionBy(K, "lift").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("mean_rpe").isNotNull(), F.struct("volume", "mean_rpe")), ignorenulls=True).over(earlier)
+    return weeks.withColumn("_last", last).select(
+        K, "lift", "week_start", "sets", "rated_sets", "volume", "mean_rpe",
+        F.col("_last.volume").alias("previous_volume"), F.col("_last.mean_rpe").alias("previous_rpe"),
+    )

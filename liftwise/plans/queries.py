@@ -540,3 +540,8 @@ def dashboard_lookup_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_from_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare and store the sets once, and publish the dashboard's tables from the store."""
     return jobs.run(spark, base_dir, store.publish_from_store, "publish_from_store")
+
+
+def rpe_load_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly mean rated effort against weekly volume per lift family."""
+    return strength.rpe_load_trend(Inputs(spark, base_dir, dedupe=True).sets)
