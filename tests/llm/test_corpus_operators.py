@@ -78,6 +78,26 @@ def test_network_gradients_match_differences():
         net.net[name][at] = before
 
 
+def test_full_texts_headers_and_tags_are_recognised(spark):
+    """The files are made up for the test; the licence texts are real."""
+    texts = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    commented = lambda text, mark: "".join(f"{mark} {line}\n" for line in text.split("\n"))
+    header = next(text for name, text in licenses.NOTICES if name == "GPL-3.0" and text.startswith("This program"))
+    want = {f"{name}/LICENSE": (name, text) for name, text in texts.items()} | {
+        "tag.py": ("MIT", "# SPDX-License-Identifier: MIT\nx = 1"),
+        "later.c": ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        "header.py": ("GPL-3.0", commented(header.replace(", either", ",\neither"), "#") + "import os\n"),
+        "opening.txt": ("GPL-3.0", texts["GPL-3.0"][:900]),
+        "bsd.c": ("BSD-2-Clause", commented(texts["BSD-2-Clause"].replace("The Regents of the University of California", "2020 A. Person"), " *") + "int main() { return 0; }\n" * 60),
+        "prose.txt": (None, "The license of the program was released to the public.\n\nYou may copy it under terms."),
+        "other.txt": (None, "SPDX-License-Identifier: Unknown"),
+    }
+    files = spark.createDataFrame([(path, text) for path, (_, text) in want.items()], "path string, text string")
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(files).collect()}
+    assert found == {path: name for path, (name, _) in want.items()}
+    assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "plain"), ("a/b/c/y.txt", None), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."),
