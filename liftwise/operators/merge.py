@@ -6,19 +6,14 @@ lines come from one file only: the latest `exported_at`, then the greatest file
 then the greatest file_id. A line landed twice (same file_id and line_no) is kept once;
 identical sets on different lines are all kept.
 
-`merge_exports` applies this rule to a stored table incrementally: only the athlete
-buckets that the new lines touch are recomputed and rewritten, and the result does not
-depend on the order in which files arrive, nor does merging a file twice change
-anything.
+`merge_exports` applies this rule to a stored table incrementally: only the athletes that
+the new lines belong to are recomputed and rewritten, and the result does not depend on
+the order in which files arrive, nor does merging a file twice change anything.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftwise.operators.prepare import (
@@ -29,6 +24,7 @@ from liftwise.operators.prepare import (
     with_parsed_times,
     with_row_ord,
 )
+from liftwise.sources.versioned import VersionedTables
 
 SESSION_KEY = ("athlete_id", "title", "start_time")
 
@@ -65,124 +61,30 @@ def valid_sets(set_log: DataFrame, rules: list) -> DataFrame:
     return derive_columns(with_parsed_times(set_log).where(is_valid_line()), rules)
 
 
-BUCKET = "athlete_bucket"
-
-
-def bucket_of(buckets: int) -> Column:
-    """Hash bucket of the athlete; every row of one athlete lands in the same bucket."""
-    return F.pmod(F.xxhash64(F.col("athlete_id")), F.lit(buckets)).cast("int")
-
+def merge_exports(store: VersionedTables, new_lines: DataFrame, export_files: DataFrame, rules: list) -> DataFrame:
+    """Upsert raw export lines into the tables of `store` and return the whole current set table.
 
-class MergedTable:
-    """A stored set table keyed by session, split into athlete buckets and versioned.
-
-    Each merge writes only the buckets that its new lines touch, into a fresh folder
-    `<root>/version=<n>-<id>/athlete_bucket=<k>/`, and then appends one row per written
-    bucket to the commit log `<root>/commits/` (version, bucket, folder). The table is,
-    for every bucket, the folder of the latest committed version that wrote it, so a
-    merge rewrites the athletes it concerns and leaves every other bucket in place. A
-    merge that fails before its commit leaves an uncommitted folder that readers never
-    see. `<root>/merged_files/` records each merged file with its version and
-    `<root>/quarantine/` collects invalid lines.
+    `sets` holds each session's lines from its newest file, `quarantine` the invalid lines with
+    their reason, and `merged_files` the files seen. Only the athletes in `new_lines` are read and
+    written: from their stored rows and the new lines together. All three tables change in one
+    commit and keep a line or file once, so merging a file again changes none of them.
     """
+    athletes = new_lines.select("athlete_id").distinct()
+
+    def with_stored(name: str, new: DataFrame) -> DataFrame:
+        stored = store.read(name, athletes)
+        return new if stored is None else stored.unionByName(new)
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.root, "commits"))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def current_version(self) -> int | None:
-        """Highest committed version."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        v = commits.agg(F.max("version").alias("v")).first().v
-        return None if v is None else int(v)
-
-    def owners(self) -> dict[int, str]:
-        """Folder holding each bucket's current rows; at most one entry per bucket, so
-        the map is bounded by the bucket count, not by the data."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        latest = commits.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
-        return {int(r.bucket): r.folder for r in latest.collect()}
-
-    def read_buckets(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """Current rows (with the bucket column) of the given buckets, or of all."""
-        owners = self.owners()
-        wanted = owners if buckets is None else {b: f for b, f in owners.items() if b in set(buckets)}
-        by_folder: dict[str, list[int]] = {}
-        for b, f in wanted.items():
-            by_folder.setdefault(f, []).append(b)
-        out = None
-        for folder, ks in sorted(by_folder.items()):
-            part = self.spark.read.parquet(os.path.join(self.root, folder)).where(F.col(BUCKET).isin(*ks))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    def read(self) -> DataFrame | None:
-        rows = self.read_buckets()
-        return None if rows is None else rows.drop(BUCKET)
-
-    def new_folder(self, version: int) -> str:
-        """A fresh folder for one attempt at writing `version`."""
-        return f"version={version}-{uuid.uuid4().hex[:12]}"
-
-    def commit(self, version: int, folder: str, buckets: list[int]) -> None:
-        rows = self.spark.range(len(buckets)).select(
-            F.lit(version).cast("int").alias("version"),
-            F.element_at(F.array(*[F.lit(b) for b in buckets]), (F.col("id") + 1).cast("int")).alias("bucket"),
-            F.lit(folder).alias("folder"),
-        )
-        rows.write.mode("append").parquet(os.path.join(self.root, "commits"))
-
-    def merged_files(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "merged_files"))
-
-
-def merge_exports(table: MergedTable, new_lines: DataFrame, export_files: DataFrame, rules: list) -> DataFrame:
-    """Upsert raw export lines into `table` and return the whole current table.
-
-    The buckets of the athletes in `new_lines` are recomputed from their stored rows
-    plus the new lines: each session keeps the lines of its newest file, each line once,
-    and row_ord is recomputed within each athlete. Other buckets are not read or written.
-    """
-    spark = table.spark
     parsed = with_parsed_times(new_lines)
-    invalid = parsed.where(~is_valid_line())
-    new_sets = derive_columns(parsed.where(is_valid_line()), rules)
-    version = (table.current_version() or 0) + 1
-    base_cols = [c for c in PREPARED_COLUMNS if c != "row_ord"]
-    incoming = new_sets.select(*base_cols).withColumn(BUCKET, bucket_of(table.buckets))
-    touched = sorted(int(r[0]) for r in incoming.select(BUCKET).distinct().collect())
-    if touched:
-        stored = table.read_buckets(touched)
-        candidates = incoming if stored is None else stored.select(*base_cols, BUCKET).unionByName(incoming)
-        kept = newest_file_lines(with_file_rank(candidates, export_files)).drop("_file_rank")
-        result = with_row_ord(kept).select(*PREPARED_COLUMNS, BUCKET)
-        folder = table.new_folder(version)
-        (
-            result.repartitionByRange(BUCKET, "athlete_id", "file_id", "line_no")
-            .write.mode("errorifexists")
-            .partitionBy(BUCKET)
-            .parquet(os.path.join(table.root, folder))
-        )
-    reasons = invalid.withColumn("merge_version", F.lit(version))
-    reasons.withColumn("reject_reason", reject_reason()).drop("start_ts", "end_ts").write.mode("append").parquet(
-        os.path.join(table.root, "quarantine")
-    )
-    new_lines.select("file_id").distinct().withColumn("merge_version", F.lit(version)).write.mode("append").parquet(
-        os.path.join(table.root, "merged_files")
-    )
-    if touched:
-        table.commit(version, folder, touched)
-    return table.read()
+    invalid = parsed.where(~is_valid_line()).withColumn("reject_reason", reject_reason()).drop("start_ts", "end_ts")
+    stored_columns = [c for c in PREPARED_COLUMNS if c != "row_ord"]
+    new_sets = derive_columns(parsed.where(is_valid_line()), rules).select(*stored_columns)
+    old_sets = store.read("sets", athletes)
+    candidates = new_sets if old_sets is None else old_sets.select(*stored_columns).unionByName(new_sets)
+    sets = dedupe_sets(candidates, export_files).select(*PREPARED_COLUMNS)
+    store.commit(athletes, {
+        "sets": sets.repartitionByRange("athlete_id", "file_id", "line_no"),
+        "quarantine": with_stored("quarantine", invalid).dropDuplicates(["file_id", "line_no"]),
+        "merged_files": with_stored("merged_files", new_lines.select("athlete_id", "file_id")).distinct(),
+    })
+    return store.read("sets")

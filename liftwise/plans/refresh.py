@@ -1,10 +1,7 @@
 """Refresh stored per-athlete results after new export files land.
 
-Every per-athlete dataset depends only on that athlete's sets, so after new lines land
-only the athletes who own them need recomputing. The store keeps each dataset split
-into athlete buckets; a refresh recomputes the buckets of the changed athletes from all
-of their lines, writes them into a fresh folder and commits them, and every other
-bucket stays where it is.
+Every per-athlete dataset depends only on that athlete's sets, so after new lines land only the
+athletes who own them are recomputed, from all of their lines. Everybody else's rows stay as stored.
 """
 
 from __future__ import annotations
@@ -12,121 +9,39 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.operators import documents
-from liftwise.operators.merge import BUCKET, bucket_of
+from liftwise.operators import documents, summary
 from liftwise.operators.prepare import prepare_sets
-
-K = "athlete_id"
+from liftwise.sources.versioned import COMMIT, K, VersionedTables
 
 
 def per_athlete_datasets(sets: DataFrame) -> dict[str, DataFrame]:
-    """The stored datasets computed from prepared sets: the dashboard's tables."""
-    return {name: df for name, (df, _) in documents.dashboard_datasets(sets).items()}
-
-
-class ResultStore:
-    """Per-athlete result tables in athlete buckets, with a commit log of
-    (version, dataset, bucket, folder) rows; a dataset's current rows are, for each
-    bucket, those of the latest version that wrote it."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.root, "commits"))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def version(self) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        v = commits.agg(F.max("version").alias("v")).first().v
-        return None if v is None else int(v)
-
-    def datasets(self) -> list[str]:
-        """Names of the stored datasets (a handful, one per dashboard table)."""
-        return sorted(r.dataset for r in self._commits().select("dataset").distinct().collect())
-
-    def read(self, name: str) -> DataFrame:
-        commits = self._commits().where(F.col("dataset") == name)
-        owners = commits.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder")).collect()
-        by_folder: dict[str, list[int]] = {}
-        for r in owners:
-            by_folder.setdefault(r.folder, []).append(int(r.bucket))
-        out = None
-        for folder, ks in sorted(by_folder.items()):
-            # A table without rows leaves no data file, so its columns are kept beside it.
-            schema = self.spark.read.parquet(os.path.join(self.root, folder, "_columns", name)).schema
-            part = self.spark.read.schema(schema).parquet(os.path.join(self.root, folder, name)).where(F.col(BUCKET).isin(*ks))
-            out = part if out is None else out.unionByName(part)
-        return out.drop(BUCKET)
-
-    def write_version(self, tables: dict[str, DataFrame], buckets: list[int]) -> int:
-        """Write the given buckets of every table into a fresh folder, then commit."""
-        v = (self.version() or 0) + 1
-        folder = f"version={v}-{uuid.uuid4().hex[:12]}"
-        for name, df in tables.items():
-            df = df.withColumn(BUCKET, bucket_of(self.buckets))
-            df.limit(0).write.parquet(os.path.join(self.root, folder, "_columns", name))
-            (
-                df.repartition(BUCKET)
-                .write.mode("errorifexists")
-                .partitionBy(BUCKET)
-                .parquet(os.path.join(self.root, folder, name))
-            )
-        pairs = [(name, b) for name in tables for b in buckets]
-        rows = self.spark.range(len(pairs)).select(
-            F.lit(v).cast("int").alias("version"),
-            F.element_at(F.array(*[F.lit(n) for n, _ in pairs]), (F.col("id") + 1).cast("int")).alias("dataset"),
-            F.element_at(F.array(*[F.lit(b) for _, b in pairs]), (F.col("id") + 1).cast("int")).alias("bucket"),
-            F.lit(folder).alias("folder"),
-        )
-        rows.write.mode("append").parquet(os.path.join(self.root, "commits"))
-        return v
-
-
-def _stored_sets(store: ResultStore, set_log: DataFrame, rules: list, name: str) -> DataFrame:
-    """Prepare the lines once and read them back from Parquet, so the 16 datasets scan
-    typed columns instead of each parsing the raw lines again."""
-    path = os.path.join(store.root, "_prepared", f"{name}-{uuid.uuid4().hex[:12]}")
-    prepare_sets(set_log, rules).repartitionByRange("athlete_id", "start_time").write.mode("errorifexists").parquet(path)
-    return store.spark.read.parquet(path)
-
-
-def build_all(store: ResultStore, set_log: DataFrame, rules: list) -> int:
-    """Compute every dataset for every athlete and store it as a new version."""
-    sets = _stored_sets(store, set_log, rules, "all")
-    return store.write_version(per_athlete_datasets(sets), list(range(store.buckets)))
-
-
-def refresh_changed_athletes(store: ResultStore, set_log: DataFrame, new_lines: DataFrame, rules: list) -> DataFrame:
-    """Recompute the buckets of the athletes owning `new_lines` (from all of their lines
-    in `set_log`, which already includes the new ones) and commit just those buckets.
-    Returns (dataset, replaced_rows, total_rows) for the new version."""
-    touched = sorted(int(r[0]) for r in new_lines.select(bucket_of(store.buckets)).distinct().collect())
-    changed = new_lines.select(K).distinct()
-    if touched:
-        in_buckets = set_log.where(bucket_of(store.buckets).isin(*touched))
-        sets = _stored_sets(store, in_buckets, rules, "changed")
-        store.write_version(per_athlete_datasets(sets), touched)
-    flagged = changed.withColumn("_changed", F.lit(1))
-    out = None
-    for name in store.datasets():
-        row = (
-            store.read(name)
-            .join(flagged, K, "left")
-            .agg(F.count("_changed").alias("replaced_rows"), F.count(F.lit(1)).alias("total_rows"))
-            .select(F.lit(name).alias("dataset"), "replaced_rows", "total_rows")
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    """What the dashboard shows of an athlete: its datasets, and the pages of categories and exercises."""
+    tables = {name: df for name, (df, _) in documents.dashboard_datasets(sets).items()}
+    return tables | {
+        "top_exercises_per_category": summary.top_exercises_per_category(sets),
+        "exercise_details": documents.exercise_details(sets),
+    }
+
+
+def store_results(store: VersionedTables, set_log: DataFrame, rules: list) -> str:
+    """Compute every dataset for the athletes in `set_log` and store them in place of their earlier
+    rows. The lines are prepared once and read back, so that no dataset parses them again."""
+    path = os.path.join(store.root, "prepared", uuid.uuid4().hex[:12])
+    prepare_sets(set_log, rules).repartitionByRange(K, "start_time").write.parquet(path)
+    return store.commit(set_log.select(K), per_athlete_datasets(store.spark.read.parquet(path)))
+
+
+def refresh_changed_athletes(store: VersionedTables, set_log: DataFrame, new_lines: DataFrame, rules: list) -> DataFrame:
+    """Recompute the stored results of the athletes who own `new_lines`; `set_log` has all lines, the
+    new ones included. Returns (dataset, replaced_rows, total_rows)."""
+    changed = set_log.join(new_lines.select(K).distinct(), K, "left_semi").select(*set_log.columns)
+    commit = store_results(store, changed, rules)
+    inventory = None
+    for name in per_athlete_datasets(prepare_sets(set_log.limit(0), rules)):
+        counts = store.current(name).agg(F.count_if(F.col(COMMIT) == commit).alias("replaced_rows"), F.count(F.lit(1)).alias("total_rows"))
+        row = counts.select(F.lit(name).alias("dataset"), "replaced_rows", "total_rows")
+        inventory = row if inventory is None else inventory.unionByName(row)
+    return inventory

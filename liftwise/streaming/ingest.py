@@ -3,27 +3,27 @@
 Each landed file holds the lines of one export, and the file source takes files in
 order of modification time, which is the order in which they landed. Progress is kept
 in a checkpoint folder, so a query stopped at any point resumes where it left off:
-files of a batch that did not commit are read again, and every sink below is
-idempotent per batch (a replayed batch rewrites the same output), so no line is lost
-or counted twice.
+files of a batch that did not commit are read again, and every sink below counts one
+finished attempt per batch, so no line is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from liftwise.operators.merge import MergedTable, merge_exports
+from liftwise.operators.merge import merge_exports
 from liftwise.operators.prepare import derive_columns, is_valid_line, with_parsed_times
 from liftwise.session import ship_package
 from liftwise.sources.tables import SET_LOG_SCHEMA
+from liftwise.sources.versioned import VersionedTables
 
 K = "athlete_id"
 
@@ -37,17 +37,20 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's output to its own folder exactly once: a batch replayed
-    after its output was committed (the `_SUCCESS` marker is there) is skipped, and an
-    attempt that failed before committing left no data files behind."""
-    done = df.sparkSession.read.format("text").load
-    try:
-        done(os.path.join(path, "_SUCCESS"))
-        return
-    except AnalysisException:
-        pass
-    df.write.mode("append").parquet(path)
+def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's output. Every attempt has a folder of its own and counts once its row
+    in the commit log is written, so what an interrupted attempt left behind is never read."""
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(os.path.join(out_dir, "rows", f"batch_id={batch_id}", f"attempt={attempt}"))
+    done = df.sparkSession.range(0, 1, 1, 1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+    done.write.mode("append").parquet(os.path.join(out_dir, "commits"))
+
+
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all micro-batches, each from one finished attempt, with their `batch_id`."""
+    finished = spark.read.parquet(os.path.join(out_dir, "commits")).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.parquet(os.path.join(out_dir, "rows"))
+    return rows.join(finished, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def _run(writer, checkpoint_dir: str) -> None:
@@ -61,21 +64,18 @@ def run_daily_volume(spark: SparkSession, landing_dir: str, rules: list, out_dir
                      max_files_per_trigger: int = 8) -> None:
     """Keep each athlete's daily volume current. The running sums live in the state
     store with no watermark, so history that lands months late still updates its day;
-    each batch writes the days it changed to `updates/batch_id=<n>`."""
+    each batch writes the days it changed."""
     lines = landing_stream(spark, landing_dir, max_files_per_trigger)
     valid = derive_columns(with_parsed_times(lines).where(is_valid_line()), rules)
     daily = valid.groupBy(K, "date").agg(F.sum("volume").alias("volume"))
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch_once(df, os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
-
-    _run(daily.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
+    write = lambda df, batch_id: write_batch(df, out_dir, batch_id)
+    _run(daily.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
 
 
 def read_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current daily volume: the latest written value of each (athlete, date)."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    return updates.groupBy(K, "date").agg(F.max_by("volume", "batch_id").alias("volume"))
+    return read_batches(spark, out_dir).groupBy(K, "date").agg(F.max_by("volume", "batch_id").alias("volume"))
 
 
 def run_load_exports(spark: SparkSession, landing_dir: str, export_files: DataFrame, rules: list, table_dir: str,
@@ -83,7 +83,7 @@ def run_load_exports(spark: SparkSession, landing_dir: str, export_files: DataFr
     """Upsert every landed batch into the session-keyed table at `table_dir`; invalid
     lines go to its quarantine. Merging is idempotent, so a replayed batch leaves the
     table as it was."""
-    table = MergedTable(spark, table_dir)
+    table = VersionedTables(spark, table_dir)
 
     def merge_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -102,7 +102,7 @@ STREAM_TABLE_COLUMNS = (
 
 
 def read_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return MergedTable(spark, table_dir).read().select(*STREAM_TABLE_COLUMNS)
+    return VersionedTables(spark, table_dir).read("sets").select(*STREAM_TABLE_COLUMNS)
 
 
 ALERT_SCHEMA = T.StructType(
@@ -141,8 +141,8 @@ def _alerts_for_group(key: tuple, batches, state: GroupState):
 def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int = 8) -> None:
     """Alert whenever an arriving working set beats the heaviest weight seen so far for
-    its athlete and exercise. Bests are state per (athlete, exercise); each batch's
-    alerts are written to `alerts/batch_id=<n>`, so a replay is written once, never repeated."""
+    its athlete and exercise. Bests are state per (athlete, exercise); a batch
+    that is read again after a stop adds no second copy of its alerts."""
     ship_package(spark)
     lines = with_parsed_times(landing_stream(spark, landing_dir, max_files_per_trigger))
     working = lines.where(
@@ -155,11 +155,9 @@ def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, check
         _alerts_for_group, ALERT_SCHEMA, BEST_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch_once(df, os.path.join(out_dir, "alerts", f"batch_id={batch_id}"))
-
-    _run(alerts.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_dir)
+    write = lambda df, batch_id: write_batch(df, out_dir, batch_id)
+    _run(alerts.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "alerts")).select(*[f.name for f in ALERT_SCHEMA.fields])
+    return read_batches(spark, out_dir).select(*[f.name for f in ALERT_SCHEMA.fields])

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 import oracle
 from liftwise.operators import documents, expected_sql, strength, summary
-from liftwise.operators.merge import MERGED_COLUMNS
+from liftwise.operators.merge import MERGED_COLUMNS, merge_exports
 from liftwise.plans import jobs, store
 from liftwise.plans.inputs import Inputs
+from liftwise.sources.versioned import VersionedTables
+from liftwise.streaming import ingest
 
 
 @pytest.fixture(scope="module")
@@ -81,20 +83,35 @@ def test_deduplicated_inputs_match_the_merged_table(spark, inp):
     assert not oracle.diff(got, con, sql)
 
 
-def test_merge_rewrites_only_touched_buckets(spark, inp):
-    from liftwise.operators.merge import BUCKET, MergedTable, bucket_of, merge_exports
-
-    table = MergedTable(spark, fresh("buckets"), buckets=16)
+def test_merge_rewrites_only_the_athletes_of_new_lines(spark, inp):
+    table = VersionedTables(spark, fresh("merged"))
     merge_exports(table, inp.set_log, inp.export_files, inp.rules)
-    first = table.owners()
+    names = ("sets", "quarantine", "merged_files")
+    before = {n: sorted(map(repr, table.read(n).collect())) for n in names}
     one = inp.set_log.select(F.min("athlete_id")).first()[0]
-    again = merge_exports(table, inp.set_log.where(F.col("athlete_id") == one), inp.export_files, inp.rules)
-    after = table.owners()
-    changed = {b for b in after if after[b] != first.get(b)}
-    expected = {r[0] for r in inp.set_log.where(F.col("athlete_id") == one).select(bucket_of(16)).distinct().collect()}
-    assert changed == expected
-    assert BUCKET not in again.columns
-    assert not oracle.diff(again.select(*MERGED_COLUMNS), oracle.duck(inp.base_dir), expected_sql.query("merge_new_exports"))
+    merged = merge_exports(table, inp.set_log.where(F.col("athlete_id") == one), inp.export_files, inp.rules)
+    latest = table.commits()[-1]
+    assert [r[0] for r in table.current("sets").where(F.col("_commit") == latest).select("athlete_id").distinct().collect()] == [one]
+    assert {n: sorted(map(repr, table.read(n).collect())) for n in names} == before
+    assert not oracle.diff(merged.select(*MERGED_COLUMNS), oracle.duck(inp.base_dir), expected_sql.query("merge_new_exports"))
+
+
+def test_merge_of_lines_without_a_valid_one(spark, inp):
+    table = VersionedTables(spark, fresh("invalid"))
+    broken = inp.set_log.limit(3).withColumn("start_time", F.lit("no time"))  # made up
+    assert merge_exports(table, broken, inp.export_files, inp.rules).count() == 0
+    assert table.read("quarantine").count() > 0
+    assert merge_exports(table, inp.set_log.limit(0), inp.export_files, inp.rules).count() == 0
+
+
+def test_half_finished_commits_are_not_read(spark):
+    table = VersionedTables(spark, root := fresh("half"))
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "athlete_id long, v string")
+    table.commit(one, {"t": one})
+    one.where("athlete_id = 1").withColumn("_commit", F.lit("00000002-x")).write.parquet(os.path.join(root, "00000002-x", "tables", "t"))
+    assert table.read("t").count() == 2
+    table.commit(one.where("athlete_id = 1"), {"t": one.limit(0)})
+    assert [tuple(r) for r in table.read("t").collect()] == [(2, "b")]
 
 
 def test_load_exports_of_an_empty_log(spark, inp):
@@ -148,3 +165,13 @@ def test_statistics_under_common_names(spark, inp):
     stats = spark.read.parquet(os.path.join(out, "exercise_stats"))
     assert stats.agg(F.sum("sets")).first()[0] == inp.sets.count()
     assert stats.join(names.where("exercise_title != unified_title").select("exercise_title"), "exercise_title", "left_semi").count() == 0
+
+
+def test_interrupted_stream_batches_count_once(spark):
+    out = fresh("batches")
+    rows = spark.createDataFrame([(1,), (2,)], "v int")
+    rows.write.parquet(os.path.join(out, "rows", "batch_id=0", "attempt=attempt-0"))  # stopped before its commit
+    ingest.write_batch(rows, out, 0)
+    ingest.write_batch(rows, out, 0)
+    ingest.write_batch(rows, out, 1)
+    assert sorted((r["batch_id"], r["v"]) for r in ingest.read_batches(spark, out).collect()) == [(0, 1), (0, 2), (1, 1), (1, 2)]
