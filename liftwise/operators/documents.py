@@ -60,15 +60,15 @@ def overview_report(sets: DataFrame, n: int = config.OVERVIEW_TOP_N) -> DataFram
     return totals.join(arr, K, "left")
 
 
-def _as_document(name: str, df: DataFrame, order: list[str]) -> DataFrame:
+def _as_document(name: str, df: DataFrame, order: list[str | Column]) -> DataFrame:
     """One row per athlete: the dataset's rows as a JSON array sorted by `order`."""
     cols = [c for c in df.columns if c != K]
-    rows = F.struct(*[F.col(c) for c in order], F.struct(*cols).alias("_row"))
+    rows = F.struct(*order, F.struct(*cols).alias("_row"))
     doc = F.transform(F.sort_array(F.collect_list(rows)), lambda e: e["_row"])
     return df.groupBy(K).agg(F.to_json(doc).alias("document")).select(K, F.lit(name).alias("dataset"), "document")
 
 
-def dashboard_datasets(sets: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+def dashboard_datasets(sets: DataFrame) -> dict[str, tuple[DataFrame, list[str | Column]]]:
     """The flat tables behind each dashboard dataset, with the order of their rows."""
     progress = strength.big_three_progress(sets)
     records = strength.personal_records(sets)
@@ -78,6 +78,7 @@ def dashboard_datasets(sets: DataFrame) -> dict[str, tuple[DataFrame, list[str]]
         "time_analysis": (timeline.time_analysis(sets), ["grain", "bucket"]),
         "monthly_summary": (timeline.monthly_summary(sets), ["month"]),
         "big_three_analysis": (strength.big_three_stats(sets), ["lift"]),
+        "big_three_progress": (progress, ["lift", "date"]),
         "big_three_trend": (strength.lift_trend(progress), ["lift", "date"]),
         "big_three_peak": (strength.lift_peak(progress), ["lift"]),
         "exercise_frequency": (summary.top_exercises_by_frequency(sets), ["rank"]),
@@ -86,6 +87,7 @@ def dashboard_datasets(sets: DataFrame) -> dict[str, tuple[DataFrame, list[str]]
         "category_analysis": (summary.category_ranking(sets), ["metric", "rank"]),
         "workout_balance": (summary.category_share(sets), ["category"]),
         "workout_dates": (timeline.training_dates(sets), ["rank"]),
+        "recent_workouts": (workout_history(sets), [-F.unix_date(F.to_date("date"))]),
         "personal_records": (records, ["lift"]),
         "training_zones": (strength.training_zones(records), ["lift", "zone"]),
         "goal_setting": (strength.goal_progress(sets), ["lift"]),
@@ -102,9 +104,15 @@ def dashboard_documents(sets: DataFrame) -> DataFrame:
     return out
 
 
-def category_pages(sets: DataFrame) -> DataFrame:
-    """Top exercises per category with the category as the publishing key."""
-    return summary.top_exercises_per_category(sets)
+def category_pages(sets: DataFrame, categories: list[str]) -> DataFrame:
+    """Every athlete's top exercises in each of `categories`, best first. A category that the athlete
+    never trained has an empty list, so that its page exists too."""
+    top = summary.top_exercises_per_category(sets)
+    details = [c for c in top.columns if c not in (K, "category")]
+    exercises = F.sort_array(F.collect_list(F.struct("rank", *[c for c in details if c != "rank"])))
+    lists = top.groupBy(K, "category").agg(exercises.alias("exercises"))
+    every = sets.select(K).distinct().select(K, F.explode(F.array(*map(F.lit, categories))).alias("category"))
+    return every.join(lists, [K, "category"], "left").withColumn("exercises", F.coalesce("exercises", F.array()))
 
 
 def exercise_pages(sets: DataFrame) -> DataFrame:
@@ -214,10 +222,7 @@ def workout_history(sets: DataFrame, index: int | None = None, days: int = 3) ->
     flags as the full history. Children appear in first-seen file order. With `index`,
     only the page of `days` dates starting at `index * days` is returned.
     """
-    flagged = sets.join(
-        strength.flag_pr_sets(sets).select(K, "file_id", "line_no", "is_pr").dropDuplicates([K, "file_id", "line_no"]),
-        [K, "file_id", "line_no"],
-    )
+    flagged = strength.with_pr_flag(sets)
     if index is not None:
         pages = timeline.page_dates(timeline.training_dates(sets), index, days).select(K, "date")
         flagged = flagged.join(pages, [K, "date"], "left_semi")

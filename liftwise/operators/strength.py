@@ -403,14 +403,18 @@ def exercise_progress(sets: DataFrame, n: int = config.PROGRESS_TOP_N) -> DataFr
     )
 
 
-def flag_pr_sets(sets: DataFrame) -> DataFrame:
-    """Mark every set that ties its exercise's all-time heaviest normal set. The record
-    per exercise is aggregated first and joined back, so a very common exercise is
-    split across tasks by the join instead of buffered by a window."""
+def with_pr_flag(sets: DataFrame) -> DataFrame:
+    """Add `pr_weight`, the exercise's all-time heaviest normal set, and `is_pr` for every set that
+    ties it. The record per exercise is aggregated first and joined back, so a very common exercise
+    is split across tasks by the join instead of buffered by a window."""
     pr = sets.groupBy(K, "exercise_title").agg(F.max(F.when(is_normal(), F.col("weight_lbs"))).alias("pr_weight"))
-    flagged = sets.join(pr, [K, "exercise_title"])
     is_pr = F.coalesce(is_normal() & (F.col("pr_weight") > 0) & (F.col("weight_lbs") == F.col("pr_weight")), F.lit(False))
-    return flagged.select(K, "file_id", "line_no", "exercise_title", "set_type", "weight_lbs", "pr_weight", is_pr.alias("is_pr"))
+    return sets.join(pr, [K, "exercise_title"]).withColumn("is_pr", is_pr)
+
+
+def flag_pr_sets(sets: DataFrame) -> DataFrame:
+    """Every set with its exercise's record weight and whether it ties that record."""
+    return with_pr_flag(sets).select(K, "file_id", "line_no", "exercise_title", "set_type", "weight_lbs", "pr_weight", "is_pr")
 
 
 def strength_forecast(sets: DataFrame, year: int = config.REPORT_YEAR, factor: float = config.GOAL_FACTOR,

@@ -1,6 +1,7 @@
 """Whole jobs: written outputs read back equal the datasets they publish, and the
 session merge does not depend on arrival order or on repeated merges."""
 
+import json
 import os
 import tempfile
 
@@ -51,12 +52,24 @@ def test_dashboard_site_round_trip(spark, inp):
     athletes = inp.sets.select("athlete_id").distinct().count()
     assert docs.groupBy("dataset").count().where(F.col("count") != athletes).count() == 0
     cats = spark.read.json(os.path.join(out, "categories"))
-    assert cats.count() == summary.top_exercises_per_category(inp.sets).count()
+    assert cats.agg(F.sum(F.size("exercises"))).first()[0] == summary.top_exercises_per_category(inp.sets).count()
+    assert {r["count"] for r in cats.groupBy("category").count().collect()} == {athletes}
     pages = spark.read.json(os.path.join(out, "exercises"))
     assert pages.select("slug").distinct().count() == documents.exercise_pages(inp.sets).select("slug").distinct().count()
     one = docs.where("dataset = 'summary'").orderBy("athlete_id").first()
     expected = summary.overall_totals(inp.sets).where(F.col("athlete_id") == one.athlete_id).first()
     assert f'"total_sets":{expected.total_sets}' in one.document
+    history = json.loads(docs.where(F.col("dataset") == "recent_workouts").where(F.col("athlete_id") == one.athlete_id).first().document)
+    logged = inp.sets.where(F.col("athlete_id") == one.athlete_id)
+    assert [day["date"] for day in history] == sorted((day["date"] for day in history), reverse=True)
+    assert len(history) == logged.select("date").distinct().count()
+    assert sum(e["sets"] for day in history for w in day["workouts"] for e in w["exercises"]) == expected.total_sets
+
+
+def test_dashboard_site_of_an_empty_log(spark, inp):
+    empty = Inputs(spark, inp.base_dir)
+    empty.set_log = inp.set_log.limit(0)
+    assert jobs.build_dashboard_site(empty, fresh("empty-site")).count() == 0
 
 
 def test_annual_report_inventory(spark, inp):
