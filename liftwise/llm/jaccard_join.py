@@ -3,7 +3,8 @@
 Two sets that share most of their members share one among the first few of any fixed order. So
 candidates have to agree in their first members under several orders before they are compared:
 rarest first, smallest hash first and largest hash first. Sets that share too few members with all
-others together to have a partner leave before that.
+others together to have a partner leave before that. Candidates also carry a short bit string each,
+which tells most pairs apart that share a rare member but too few others.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LOWER[65:91] += 32
 
 # The screen looks at members whose hash is in the lowest 3/10 of all values.
 SCREENED = int(0.3 * 2**64)
+PARITIES = 512
 
 def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as ascending hashes. Fewer than `size` words are one shingle."""
@@ -49,6 +51,13 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
         begin = end
 
 
+def parity_bits(members: np.ndarray) -> np.ndarray:
+    """For each of `PARITIES` classes of hashes, whether the set has an odd number of them. Each member
+    that only one of two sets has changes one bit, so sets differ in at least as many members as bits."""
+    odd = np.bincount((members % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _missing(n, percent: int):
     """How many of `n` members a partner may lack."""
     return n - (n * percent + 99) // 100
@@ -80,7 +89,8 @@ def _promising(size: int, percent: int, table):
                     kept.append(s)
             ids = np.array([xxh64_intdigest(s.tobytes()) for s in kept], np.uint64)
             members = pa.array([s.view(np.int64) for s in kept], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), members], ["set", "members"])
+            bits = pa.array([parity_bits(s) for s in kept], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), members, bits], ["set", "members", "bits"])
 
     return keep
 
@@ -114,39 +124,46 @@ def _alike(percent: int):
     return F.arrow_udf(compare, "boolean")
 
 
+def _may_be_alike(percent: int) -> str:
+    """Whether the sizes and bits of a set and a head leave room for enough common members."""
+    differing = " + ".join(f"bit_count(bits[{i}] ^ head_bits[{i}])" for i in range(PARITIES // 64))
+    sizes = f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)"
+    return f"{sizes} and {100 + percent} * ({differing}) <= {100 - percent} * (n + head_n)"
+
+
 def group_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Group (`set`, `label`) of every set over links between sets whose intersection is at least
-    `percent` of their union; sets without a link may be absent.
+    `percent` of their union; sets without a link may be absent. `sets` has `set`, `members`, `bits`.
 
-    Sets that share a rare member are compared with the first of them, then with the next 64, 4096
-    and so on. In between, sets already connected are set aside, so that a group of like sets costs
-    one comparison each and not one for each pair. Sets that stay apart are all compared.
+    Sets that share a rare member are compared with the first of them, then with the next 64, then
+    with each other. In between, sets already connected are set aside, so that a group of like sets
+    costs a few comparisons each and not one for each pair. Sets that stay apart are all compared.
+    The number of Spark jobs therefore doesn't depend on the size of the largest group.
     """
-    links, labels = None, sets.select("set", F.col("set").alias("label")).limit(0)
-    open_ = rare_members(sets, percent).withColumn("label", F.col("set")).checkpoint()
-    ahead = 1
-    while open_.limit(1).count():
-        place = F.row_number().over(Window.partitionBy("member").orderBy("set"))
-        first = open_.withColumn("place", place).where(F.col("place") <= ahead).checkpoint()
-        heads = first.select("member", *[F.col(c).alias(f"head_{c}") for c in ("set", "n", "label")])
-        pairs = (
-            open_.join(heads, "member")
-            .where("`set` > head_set and label != head_label")
-            .where(f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)")
-            .select("set", "head_set")
-            .distinct()
-        )
-        members = pairs.join(sets, "set").join(sets.select(F.col("set").alias("head_set"), F.col("members").alias("head_members")), "head_set")
-        found = members.where(_alike(percent)("members", "head_members")).select(F.col("set").alias("src"), F.col("head_set").alias("dst")).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        labels = connected_components(linked, links).withColumnRenamed("node", "set").checkpoint()
-        last = first.groupBy("member").agg(F.max("set").alias("last"))
-        rest = open_.drop("label").join(last, "member").where("`set` > last").drop("last").join(labels, "set", "left")
-        rest = rest.withColumn("label", F.coalesce("label", "set")).checkpoint()
-        apart = rest.groupBy("member").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("member")
-        open_ = rest.join(apart, "member", "left_semi").checkpoint()
-        ahead *= 64
+    labels = sets.select("set", F.col("set").alias("label")).limit(0)
+    open_ = rare_members(sets, percent).join(sets.select("set", "bits"), "set").withColumn("label", F.col("set")).checkpoint()
+    for ahead in (1, 64, None):
+        if not open_.limit(1).count():
+            break
+        first = open_
+        if ahead:
+            place = F.row_number().over(Window.partitionBy("member").orderBy("set"))
+            first = open_.withColumn("place", place).where(F.col("place") <= ahead).drop("place").checkpoint()
+        heads = first.select("member", *[F.col(c).alias(f"head_{c}") for c in ("set", "n", "label", "bits")])
+        pairs = open_.join(heads, "member").where("`set` > head_set and label != head_label").where(_may_be_alike(percent))
+        pairs = pairs.select("set", "label", "head_set", "head_label").distinct()
+        members = pairs.join(sets.select("set", "members"), "set")
+        members = members.join(sets.select(F.col("set").alias("head_set"), F.col("members").alias("head_members")), "head_set")
+        links = members.where(_alike(percent)("members", "head_members")).select(F.col("label").alias("src"), F.col("head_label").alias("dst")).distinct().checkpoint()
+        joined = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
+        joined = joined.where("node != label").select(F.col("node").alias("label"), F.col("label").alias("into")).checkpoint()
+        into = lambda rows: rows.join(joined, "label", "left").withColumn("label", F.coalesce("into", "label")).drop("into")
+        labels = into(labels).unionByName(joined.select(F.col("label").alias("set"), F.col("into").alias("label")))
+        if ahead:
+            last = first.groupBy("member").agg(F.max("set").alias("last"))
+            rest = into(open_.join(last, "member").where("`set` > last").drop("last")).checkpoint()
+            apart = rest.groupBy("member").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("member")
+            open_ = rest.join(apart, "member", "left_semi").checkpoint()
     return labels
 
 
@@ -165,8 +182,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     by_member = described.select("set", F.explode("low").alias("member")).groupBy("member")
     shared = by_member.agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a != b")
     table = spark.sparkContext.broadcast(bit_table(shared, "member"))
-    keep = docs.select("text").mapInArrow(_promising(shingle, percent, table), "set long, members array<long>")
-    sets = keep.groupBy("set").agg(F.first("members").alias("members")).checkpoint()
+    keep = docs.select("text").mapInArrow(_promising(shingle, percent, table), "set long, members array<long>, bits array<long>")
+    sets = keep.groupBy("set").agg(F.first("members").alias("members"), F.first("bits").alias("bits")).checkpoint()
     ids = described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first")).join(group_sets(sets, percent), "set", "left")
     ids = ids.withColumn("label", F.coalesce("label", "set"))
     smallest = ids.groupBy("label").agg(F.min("first").alias("component_id"))

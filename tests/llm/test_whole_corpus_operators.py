@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,23 @@ def test_empty_tables(spark):
     assert jaccard_join.similar_documents(none).count() == 0
     assert phrases.mine_phrases(none, 30, 2000).count() == 0
     assert merkle.manifest(none.withColumn("leaf", merkle.row_digest(F.col("text"))), "doc_id", "lang", "leaf").count() == 0
+
+
+def test_parity_bits_differ_by_no_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for own in (0, 3, 40, 400):
+        common = rng.integers(0, 2**63, 300, np.uint64)
+        a, b = (np.unique(np.concatenate([common, rng.integers(0, 2**63, own, np.uint64)])) for _ in range(2))
+        bits = int(np.bitwise_count(jaccard_join.parity_bits(a) ^ jaccard_join.parity_bits(b)).sum())
+        assert bits <= len(np.setxor1d(a, b)) and (bits > 0) == (own > 0)
+
+
+def test_sets_that_share_rare_members_only_are_told_apart_before_they_are_compared(spark):
+    """Each text has a common half and a half of its own, so all share members and none are alike."""
+    made_up = [(i, " ".join([f"c{k}" for k in range(70)] + [f"t{i}-{k}" for k in range(70)])) for i in range(30)]
+    sets = [np.array(s) for s in jaccard_join.shingle_sets([t.encode() for _, t in made_up], 5)]
+    rows = [(i, len(s), jaccard_join.parity_bits(s).tolist()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "set long, n long, bits array<long>")
+    heads = table.select(*[F.col(c).alias(f"head_{c}") for c in table.columns])
+    pairs = table.crossJoin(heads).where(jaccard_join._may_be_alike(80))
+    assert pairs.where("set = head_set").count() == 30 and pairs.where("set != head_set").count() == 0
