@@ -12,16 +12,11 @@ from __future__ import annotations
 import os
 import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from liftwise.operators.merge import merge_exports
 from liftwise.operators.prepare import derive_columns, is_valid_line, with_parsed_times
-from liftwise.session import ship_package
 from liftwise.sources.tables import SET_LOG_SCHEMA
 from liftwise.sources.versioned import VersionedTables
 
@@ -105,45 +100,26 @@ def read_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return VersionedTables(spark, table_dir).read("sets").select(*STREAM_TABLE_COLUMNS)
 
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("athlete_id", T.LongType()),
-        T.StructField("exercise_title", T.StringType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("weight_lbs", T.DoubleType()),
-        T.StructField("previous_best", T.DoubleType()),
-    ]
-)
-BEST_SCHEMA = T.StructType([T.StructField("best", T.DoubleType())])
-
-
-def _alerts_for_group(key: tuple, batches, state: GroupState):
-    """New records of one athlete and exercise, in arrival order, against the best
-    weight seen so far (kept in state across batches and restarts)."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["landed_at", "file_id", "line_no"], kind="mergesort")
-    best = state.get[0] if state.exists else None
-    w = pdf["weight_lbs"].to_numpy(dtype="float64")
-    start = -np.inf if best is None else best
-    running = np.maximum.accumulate(np.concatenate([[start], w]))
-    before = running[:-1]
-    hit = w > before
-    out = pdf.loc[hit, ["athlete_id", "exercise_title", "file_id", "line_no", "landed_at", "weight_lbs"]].copy()
-    prev = before[hit]
-    out["previous_best"] = np.where(np.isinf(prev), np.nan, prev)
-    state.update((float(running[-1]) if np.isfinite(running[-1]) else None,))
-    if len(out):
-        yield out
+ALERT_COLUMNS = ("athlete_id", "exercise_title", "file_id", "line_no", "landed_at", "weight_lbs", "previous_best")
+
+
+def new_records(lines: DataFrame, bests: DataFrame | None) -> DataFrame:
+    """The lines that beat every earlier one of their athlete and exercise and the `best` weight
+    before them, with the weight they beat. Lines count in order of arrival."""
+    key = [K, "exercise_title"]
+    before = Window.partitionBy(*key).orderBy("landed_at", "file_id", "line_no").rowsBetween(Window.unboundedPreceding, -1)
+    rising = lines.withColumn("previous_best", F.max("weight_lbs").over(before)).where("previous_best is null or weight_lbs > previous_best")
+    if bests is not None:
+        rising = rising.join(bests, key, "left").where("best is null or weight_lbs > best").withColumn("previous_best", F.greatest("previous_best", "best"))
+    return rising.select(*ALERT_COLUMNS)
 
 
 def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int = 8) -> None:
     """Alert whenever an arriving working set beats the heaviest weight seen so far for
-    its athlete and exercise. Bests are state per (athlete, exercise); a batch
-    that is read again after a stop adds no second copy of its alerts."""
-    ship_package(spark)
+    its athlete and exercise. Every new best is an alert, so the alerts of finished batches are the
+    state that later batches and restarts go on from; a batch that is read again after a stop
+    adds no second copy of its alerts."""
     lines = with_parsed_times(landing_stream(spark, landing_dir, max_files_per_trigger))
     working = lines.where(
         is_valid_line()
@@ -151,13 +127,16 @@ def run_record_alerts(spark: SparkSession, landing_dir: str, out_dir: str, check
         & (F.col("weight_lbs") > 0)
         & ~F.isnan("weight_lbs")
     ).select(K, "exercise_title", "file_id", "line_no", "landed_at", "weight_lbs")
-    alerts = working.groupBy(K, "exercise_title").applyInPandasWithState(
-        _alerts_for_group, ALERT_SCHEMA, BEST_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
-    write = lambda df, batch_id: write_batch(df, out_dir, batch_id)
-    _run(alerts.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
+    def write(df: DataFrame, batch_id: int) -> None:
+        bests = None
+        if batch_id > 0:
+            earlier = read_batches(df.sparkSession, out_dir).where(F.col("batch_id") < batch_id)
+            bests = earlier.groupBy(K, "exercise_title").agg(F.max("weight_lbs").alias("best"))
+        write_batch(new_records(df, bests), out_dir, batch_id)
+
+    _run(working.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).select(*[f.name for f in ALERT_SCHEMA.fields])
+    return read_batches(spark, out_dir).select(*ALERT_COLUMNS)

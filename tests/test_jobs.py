@@ -188,3 +188,12 @@ def test_interrupted_stream_batches_count_once(spark):
     ingest.write_batch(rows, out, 0)
     ingest.write_batch(rows, out, 1)
     assert sorted((r["batch_id"], r["v"]) for r in ingest.read_batches(spark, out).collect()) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+def test_new_records_go_on_from_earlier_bests(spark):
+    """Made-up weights in order of arrival; the second exercise has no earlier best."""
+    lines = [(1, "A", 1, n, w) for n, w in enumerate([90.0, 110.0, 110.0, 105.0, 120.0])] + [(1, "B", 1, n, w) for n, w in enumerate([50.0, 40.0, 60.0], 5)]
+    rows = spark.createDataFrame(lines, "athlete_id long, exercise_title string, file_id long, line_no long, weight_lbs double").withColumn("landed_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    bests = spark.createDataFrame([(1, "A", 100.0)], "athlete_id long, exercise_title string, best double")
+    found = sorted((r["line_no"], r["weight_lbs"], r["previous_best"]) for r in ingest.new_records(rows, bests).collect())
+    assert found == [(1, 110.0, 100.0), (4, 120.0, 110.0), (5, 50.0, None), (7, 60.0, 50.0)]
