@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,19 +76,35 @@ def read_daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_load_exports(spark: SparkSession, landing_dir: str, export_files: DataFrame, rules: list, table_dir: str,
                      checkpoint_dir: str, max_files_per_trigger: int = 8) -> None:
-    """Upsert every landed batch into the session-keyed table at `table_dir`; invalid
-    lines go to its quarantine. Merging is idempotent, so a replayed batch leaves the
-    table as it was."""
-    table = VersionedTables(spark, table_dir)
-
-    def merge_batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            merge_exports(table, df, export_files, rules)
-        finally:
-            df.unpersist()
-
-    _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(merge_batch), checkpoint_dir)
+    """Upsert all landed lines into the session-keyed table at `table_dir`; invalid
+    lines go to its quarantine. Batches only keep their lines. Once no file is waiting, these are
+    merged together, so that an athlete's stored sets are rewritten once and not for every batch."""
+    landed = os.path.join(table_dir, "landed")
+    write = lambda df, batch_id: write_batch(df, landed, batch_id)
+    _run(landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint_dir)
+    merge_landed(VersionedTables(spark, table_dir), landed, export_files, rules)
+
+
+def _last_batch(spark: SparkSession, log_dir: str) -> int:
+    """Number of the last batch in a log, -1 without one."""
+    try:
+        last = spark.read.parquet(log_dir).agg(F.max("batch_id")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return -1 if last is None else last
+
+
+def merge_landed(table: VersionedTables, landed: str, export_files: DataFrame, rules: list) -> None:
+    """Merge the lines of all finished batches that the table lacks. Merging is idempotent, so
+    batches whose merge was cut short before it was noted are merged again without harm."""
+    spark, merged = table.spark, os.path.join(landed, "merged")
+    last, done = _last_batch(spark, os.path.join(landed, "commits")), _last_batch(spark, merged)
+    if last > done:
+        lines = read_batches(spark, landed).where(F.col("batch_id") > done).drop("batch_id")
+        merge_exports(table, lines, export_files, rules)
+        spark.range(0, 1, 1, 1).select(F.lit(last).alias("batch_id")).write.mode("append").parquet(merged)
 
 
 STREAM_TABLE_COLUMNS = (
