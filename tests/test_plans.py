@@ -9,6 +9,7 @@ import pytest
 
 from liftwise.operators import expected_sql
 from liftwise.plans import queries as Q
+from liftwise.plans.inputs import Inputs
 
 # Analyses whose plans legitimately hold a single-partition step: a global count or
 # latest month used as a scalar, and a running count over the (calendar-bounded) month table.
@@ -43,3 +44,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     for query in (Q.log_preview, Q.top_exercises_per_bucket):
         assert "WindowGroupLimit" in plan_text(query(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_deduplication_reads_the_log_once(spark, data_dir):
+    sets = Inputs(spark, os.path.join(data_dir, "sf0.01"), dedupe=True).sets
+    assert plan_text(sets).count("Location:") == 2  # the log and the list of its files
