@@ -22,6 +22,7 @@ from liftwise.session import new_output_dir
 
 DEPTH = 6
 SEGMENT = 1024
+SLICE = 2 << 20  # bytes of text scored at a time
 END = b"\n"  # no word holds it
 
 
@@ -53,7 +54,7 @@ class SuffixAutomaton:
         """`grams[k]` has, for contexts of `k` bytes, context-and-next-byte numbers and counts."""
         seen = np.unique(grams[0][0]) if len(grams[0][0]) else np.zeros(0, np.int64)
         # Bytes that training never showed share one symbol; another marks the end of a segment.
-        self.symbol = np.full(257, len(seen), np.int64)
+        self.symbol = np.full(257, len(seen), np.int16)
         self.symbol[seen] = np.arange(len(seen))
         self.width = A = len(seen) + 2
         self.symbol[256] = A - 1
@@ -101,8 +102,14 @@ class SuffixAutomaton:
             self.next[first[k] : first[k + 1], : len(seen)] = found
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text. Texts are read in segments side by side; each begins
-        `DEPTH` bytes early, after which its state no longer depends on where it began."""
+        """log10 probability of each text, for a bounded number of bytes at a time."""
+        part = np.cumsum([len(t) for t in texts], dtype=np.int64) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return np.concatenate([self._score(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+    def _score(self, texts: list[bytes]) -> np.ndarray:
+        """Texts are read in segments side by side; each begins `DEPTH` bytes early, after which
+        its state no longer depends on where it began."""
         stream, starts, ends = as_stream(texts)
         symbols = np.append(self.symbol[stream], self.symbol[256])
         n = -(-(ends - starts) // SEGMENT)
