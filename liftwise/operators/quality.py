@@ -6,22 +6,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftwise.functions import columns as C
 from liftwise.operators.components import connected_components
 from liftwise.operators.prepare import is_valid_line, with_parsed_times
 
 
 def export_quality_report(set_log: DataFrame, export_files: DataFrame) -> DataFrame:
-    """Per landed file: lines, invalid and repeated lines, sessions and a health status."""
-    lines = with_parsed_times(set_log).withColumn("_valid", is_valid_line())
+    """Per landed file: lines, invalid and repeated lines, sessions and a health status.
+
+    The lines of a session that can only be valid or invalid together are counted together, in blocks
+    of line numbers, before any time is parsed."""
+    line = F.col("line_no")
+    named = F.when(F.col("exercise_title").isNotNull(), F.lit("")).alias("exercise_title")
+    groups = set_log.groupBy("file_id", "title", "start_time", "end_time", named, C.line_block(line).alias("block")).agg(
+        F.count(F.lit(1)).alias("lines"), C.line_bits(line).alias("bits")
+    )
+    distinct = groups.groupBy("file_id", "block").agg(F.bit_or("bits").alias("bits")).groupBy("file_id").agg(F.sum(F.bit_count("bits")).alias("_distinct_lines"))
+    sessions = groups.groupBy("file_id", "title", "start_time", "end_time", "exercise_title").agg(F.sum("lines").alias("lines"))
+    checked = with_parsed_times(sessions).withColumn("_valid", is_valid_line())
     valid = F.col("_valid")
-    per_file = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~valid).alias("invalid_lines"),
-        F.count_distinct("line_no").alias("_distinct_lines"),
+    per_file = checked.groupBy("file_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(~valid, F.col("lines")).otherwise(F.lit(0))).alias("invalid_lines"),
         F.count_distinct(F.when(valid, F.struct("title", "start_time"))).alias("sessions"),
         F.min(F.when(valid, F.col("start_ts"))).alias("first_start"),
         F.max(F.when(valid, F.col("start_ts"))).alias("last_start"),
-    )
+    ).join(distinct, "file_id")
     f = export_files.select("file_id", "athlete_id", "file_name").join(per_file, "file_id", "left")
     n = F.coalesce(F.col("lines"), F.lit(0))
     bad = F.coalesce(F.col("invalid_lines"), F.lit(0))
