@@ -105,8 +105,9 @@ def unified_names(set_log: DataFrame) -> DataFrame:
 
     The spelling with the most lines names its group, the first in binary order on ties. A line
     landed twice counts once. A name without letters or digits stands alone."""
-    lines = set_log.where("exercise_title is not null").select("exercise_title", "file_id", "line_no").distinct()
-    names = lines.groupBy("exercise_title").agg(F.count(F.lit(1)).alias("lines"))
+    line = F.col("line_no")
+    blocks = set_log.where("exercise_title is not null").groupBy("exercise_title", "file_id", C.line_block(line).alias("block")).agg(C.line_bits(line).alias("bits"))
+    names = blocks.groupBy("exercise_title").agg(F.sum(F.coalesce(F.bit_count("bits"), F.lit(1))).alias("lines"))
     key = name_key(F.col("exercise_title"))
     keyed = names.withColumn("key", F.when(key == "", F.concat(F.lit(" "), "exercise_title")).otherwise(key))
     groups = keyed.groupBy("key").agg(

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from liftwise.operators import quality
+from liftwise.operators import corrections, quality
 from liftwise.sources.tables import EXPORT_FILES_SCHEMA, SET_LOG_SCHEMA
 
 
@@ -32,3 +32,9 @@ def test_quality_report_groups_no_single_lines(spark, lines):
     assert [(r.lines, r.invalid_lines, r.repeated_lines, r.sessions, r.status) for r in got.orderBy("file_id").collect()] == [
         (3, 0, 1, 1, "has_errors"), (133, 133, 0, 0, "invalid"), (1, 1, 0, 0, "invalid"), (0, 0, 0, 0, "empty")]
     assert not re.search(r"Aggregate \[[^\]]*line_no#\d+L[,\]]", plan(got))
+
+
+def test_unified_names_group_no_single_lines(lines):
+    got = corrections.unified_names(lines)
+    assert sorted(map(tuple, got.collect())) == [("Squat", "Squat", 134, 2), ("squat", "Squat", 1, 2)]
+    assert not re.search(r"Aggregate \[[^\]]*line_no#\d+L[,\]]", plan(got))
