@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from liftwise.operators import corrections, quality
+from liftwise.operators import corrections, quality, strength
 from liftwise.sources.tables import EXPORT_FILES_SCHEMA, SET_LOG_SCHEMA
 
 
@@ -38,3 +38,15 @@ def test_unified_names_group_no_single_lines(lines):
     got = corrections.unified_names(lines)
     assert sorted(map(tuple, got.collect())) == [("Squat", "Squat", 134, 2), ("squat", "Squat", 1, 2)]
     assert not re.search(r"Aggregate \[[^\]]*line_no#\d+L[,\]]", plan(got))
+
+
+def test_record_flags_sort_no_sets(spark):
+    sets = spark.createDataFrame([(1, "Squat", "normal", 100.0), (1, "Squat", "normal", 90.0), (1, "Squat", "warmup", 100.0)], "athlete_id long, exercise_title string, set_type string, weight_lbs double")
+    got = strength.with_pr_flag(sets)
+    assert sorted((r.weight_lbs, r.set_type, r.is_pr) for r in got.collect()) == [(90.0, "normal", False), (100.0, "normal", True), (100.0, "warmup", False)]
+    assert "SortMergeJoin" not in got._jdf.queryExecution().sparkPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "ShuffledHashJoin" in strength.with_pr_flag(sets)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
