@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from liftwise.llm.text import prepare_session
+from liftwise.llm.text import KEPT, prepare_session
 
 BATCH_BYTES = 2 << 20  # ids and decoded bytes stand beside a batch's texts
 LONG_TEXT = 1 << 18  # characters from which matches are taken one by one and not listed
@@ -167,10 +167,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=2)
 def _encoder(file_name: str) -> PrefixEncoder:
     """One encoder per worker process, kept with its caches from task to task."""
-    return PrefixEncoder(read_ranks(SparkFiles.get(file_name)))
+    if file_name not in KEPT:
+        KEPT.clear()
+        KEPT[file_name] = PrefixEncoder(read_ranks(SparkFiles.get(file_name)))
+    return KEPT[file_name]
 
 
 @lru_cache(maxsize=2)

@@ -18,6 +18,15 @@ from liftwise.session import ensure_checkpoint_dir, ship_package
 
 BATCH_BYTES = 8 << 20
 
+# Large objects that a worker process keeps for its next tasks.
+KEPT: dict[str, object] = {}
+
+
+def release_kept() -> None:
+    """Free what earlier tasks of this worker process kept. Spark runs the tasks of different operators
+    in the same processes, so those that have no use for it and need memory themselves call this."""
+    KEPT.clear()
+
 
 def prepare_session(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> None:
     """What the text operators need of a session: this package on the Python workers, Arrow

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.llm.text import WordTable, prepare_session, coded_words, labelled_texts, ngram_buckets, word_buckets
+from liftwise.llm.text import WordTable, prepare_session, coded_words, labelled_texts, ngram_buckets, release_kept, word_buckets
 
 WINDOW, STEP = 32, 24
 WORD_INPUTS, CHAR_INPUTS, STATES = 4, 4, 6
@@ -231,6 +231,7 @@ class ToxicityNetwork:
 
 def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The network fitted on all rows of the partition, pickled."""
+    release_kept()
     rows = sorted((row for batch in batches for row in zip(*batch.to_pydict().values())), key=lambda r: r[0])
     model = ToxicityNetwork().fit([text for _, text, _ in rows], [int(label) for *_, label in rows])
     yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
@@ -260,6 +261,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityNetwork) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_kept()
         net = shared.value
         table = WordTable(net.vectors)
         for texts in batches:

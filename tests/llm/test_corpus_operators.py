@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -255,3 +256,9 @@ def test_samples_are_bounded_and_models_fit_in_a_task(spark):
     assert wrong == 0
     nothing = toxicity.fit_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, nothing).select("score").distinct().count() == 1
+
+
+def test_toxicity_tasks_release_what_the_worker_kept():
+    text.KEPT["vocabulary"] = object()
+    rows = pa.record_batch([pa.array([1, 2]), pa.array(["a b", "c d"]), pa.array([0, 1])], ["doc_id", "text", "label"])
+    assert len(list(toxicity._fit_in_task(iter([rows])))) == 1 and not text.KEPT
