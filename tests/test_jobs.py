@@ -51,6 +51,8 @@ def test_dashboard_site_round_trip(spark, inp):
     docs = jobs.build_dashboard_site(inp, out)
     athletes = inp.sets.select("athlete_id").distinct().count()
     assert docs.groupBy("dataset").count().where(F.col("count") != athletes).count() == 0
+    written = [f for _, _, files in os.walk(os.path.join(out, "datasets")) for f in files if f.startswith("part-")]
+    assert written and all(f.endswith(".json.gz") for f in written)
     cats = spark.read.json(os.path.join(out, "categories"))
     assert cats.agg(F.sum(F.size("exercises"))).first()[0] == summary.top_exercises_per_category(inp.sets).count()
     assert {r["count"] for r in cats.groupBy("category").count().collect()} == {athletes}

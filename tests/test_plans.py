@@ -49,3 +49,8 @@ def test_top_k_limits_before_the_shuffle(spark, data_dir):
 def test_deduplication_reads_the_log_once(spark, data_dir):
     sets = Inputs(spark, os.path.join(data_dir, "sf0.01"), dedupe=True).sets
     assert plan_text(sets).count("Location:") == 2  # the log and the list of its files
+
+
+def test_history_brings_sets_together_once_after_flagging(spark, data_dir):
+    text = plan_text(Q.workout_history(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("Arguments: hashpartitioning") == 3  # records, the sets that look them up, days
