@@ -51,6 +51,10 @@ def test_deduplication_reads_the_log_once(spark, data_dir):
     assert plan_text(sets).count("Location:") == 2  # the log and the list of its files
 
 
+def test_preview_sorts_only_the_first_blocks_of_lines(spark, data_dir):
+    assert "Join type: LeftSemi" in plan_text(Q.log_preview(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_history_brings_sets_together_once_after_flagging(spark, data_dir):
     text = plan_text(Q.workout_history(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("Arguments: hashpartitioning") == 3  # records, the sets that look them up, days
