@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftwise import config
 from liftwise.functions import columns as C
-from liftwise.operators.summary import K, exercise_volume, top_n
+from liftwise.operators.summary import K, top_n
 
 
 def workouts(count_by: str = "title") -> Column:
@@ -172,31 +172,30 @@ def quarter_volume_change(sets: DataFrame, year: int = config.REPORT_YEAR) -> Da
     return q.withColumn("change_pct", C.safe_div(F.col("volume") - prev, prev) * 100.0)
 
 
-def month_top_exercises(sets: DataFrame, n: int = config.MONTH_TOP_N) -> DataFrame:
-    vol = exercise_volume(sets, ("month",))
-    ranked = top_n(vol, [K, "month"], [F.desc("volume"), F.asc("exercise_title")], n)
-    return ranked.groupBy(K, "month").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("rank", F.col("exercise_title").alias("exercise"), "volume"))),
-            lambda e: F.struct(e["exercise"].alias("exercise"), e["volume"].alias("volume")),
-        ).alias("top_exercises")
-    )
-
-
 def monthly_summary(sets: DataFrame, n: int = config.MONTH_TOP_N, count_by: str = "title") -> DataFrame:
-    """Per month: workouts, sets, volume, session minutes and the top exercises."""
-    totals = sets.groupBy(K, "month").agg(
-        workouts(count_by).alias("workouts"),
-        F.count(F.lit(1)).alias("sets"),
-        F.sum("volume").alias("volume"),
-    )
-    minutes = session_minutes_by_bucket(sets, [("month", F.col("month"), None)]).select(
-        K, F.col("bucket").alias("month"), "duration_minutes"
+    """Per month: workouts, sets, volume, session minutes and the top exercises.
+
+    The sets are read once: they are summed per session and exercise, and these sums then count both
+    for their session and for their exercise in the month."""
+    sums = sets.groupBy(K, "month", "title", "date", "exercise_title").agg(
+        F.count(F.lit(1)).alias("sets"), F.sum("volume").alias("volume"), F.min("start_time").alias("start"), F.max("end_time").alias("end")
     )
-    return (
-        totals.join(minutes, [K, "month"], "left")
-        .join(month_top_exercises(sets, n), [K, "month"], "left")
-        .select(K, "month", "workouts", "sets", "volume", F.coalesce("duration_minutes", F.lit(0.0)).alias("duration_minutes"), "top_exercises")
+    session = F.struct(F.col("title"), F.col("date"), F.lit(None).cast("string").alias("exercise"))
+    exercise = F.struct(F.lit(None).cast("string").alias("title"), F.lit(None).cast("date").alias("date"), F.col("exercise_title").alias("exercise"))
+    parts = sums.select(K, "month", "sets", "volume", "start", "end", F.explode(F.array(session, exercise)).alias("of"))
+    parts = parts.groupBy(K, "month", "of").agg(
+        F.sum("sets").alias("sets"), F.sum("volume").alias("volume"),
+        (F.timestamp_diff("SECOND", F.min("start"), F.max("end")) / F.lit(60.0)).alias("minutes"),
+    ).select(K, "month", "of.*", "sets", "volume", "minutes")
+    is_session = F.col("title").isNotNull()
+    ranked = top_n(parts.withColumn("is_session", is_session), [K, "month", "is_session"], [F.desc("volume"), F.asc("exercise")], None)
+    top = F.when(~is_session & (F.col("rank") <= n), F.struct("rank", "exercise", "volume"))
+    return ranked.groupBy(K, "month").agg(
+        workouts(count_by).alias("workouts"),
+        F.sum(F.when(is_session, F.col("sets"))).alias("sets"),
+        F.sum(F.when(is_session, F.col("volume"))).alias("volume"),
+        F.coalesce(F.sum(F.when(is_session, F.col("minutes"))), F.lit(0.0)).alias("duration_minutes"),
+        F.transform(F.sort_array(F.collect_list(top)), lambda e: e.dropFields("rank")).alias("top_exercises"),
     )
 
 

@@ -55,6 +55,16 @@ def test_preview_sorts_only_the_first_blocks_of_lines(spark, data_dir):
     assert "Join type: LeftSemi" in plan_text(Q.log_preview(spark, os.path.join(data_dir, "sf0.001")))
 
 
+def test_monthly_summary_reads_the_log_once(spark, data_dir):
+    text = plan_text(Q.monthly_summary(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("Location:") == 1
+
+
+def test_times_are_parsed_once(spark, data_dir):
+    text = plan_text(Inputs(spark, os.path.join(data_dir, "sf0.001")).sets)
+    assert not [line for line in text.splitlines() if line.startswith("Condition") and "timestamp(" in line]
+
+
 def test_history_brings_sets_together_once_after_flagging(spark, data_dir):
     text = plan_text(Q.workout_history(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("Arguments: hashpartitioning") == 3  # records, the sets that look them up, days
