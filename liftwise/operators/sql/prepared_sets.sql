@@ -18,11 +18,11 @@ title_category AS (
 filled AS (
     SELECT v.athlete_id, v.file_id, v.line_no, v.title, v.st AS start_time, v.et AS end_time,
         v.exercise_title, coalesce(v.exercise_notes, '') AS exercise_notes, v.set_index, v.set_type,
-        coalesce(CASE WHEN isnan(v.weight_lbs) THEN NULL ELSE v.weight_lbs END, 0.0) AS weight_lbs,
+        CASE WHEN v.weight_lbs IS NULL OR isnan(v.weight_lbs) THEN 0.0 ELSE v.weight_lbs END AS weight_lbs,
         coalesce(v.reps, 0) AS reps,
-        coalesce(CASE WHEN isnan(v.distance_miles) THEN NULL ELSE v.distance_miles END, 0.0) AS distance_miles,
-        coalesce(CASE WHEN isnan(v.duration_seconds) THEN NULL ELSE v.duration_seconds END, 0.0) AS duration_seconds,
-        coalesce(CASE WHEN isnan(v.rpe) THEN NULL ELSE v.rpe END, 0.0) AS rpe,
+        CASE WHEN v.distance_miles IS NULL OR isnan(v.distance_miles) THEN 0.0 ELSE v.distance_miles END AS distance_miles,
+        CASE WHEN v.duration_seconds IS NULL OR isnan(v.duration_seconds) THEN 0.0 ELSE v.duration_seconds END AS duration_seconds,
+        CASE WHEN v.rpe IS NULL OR isnan(v.rpe) THEN 0.0 ELSE v.rpe END AS rpe,
         coalesce(c.category, 'Other') AS category
     FROM valid v LEFT JOIN title_category c ON v.exercise_title = c.exercise_title
 ),
