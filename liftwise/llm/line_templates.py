@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 from xxhash import xxh3_64_intdigest
 
 from liftwise.llm.bit_table import bit_table, in_table
-from liftwise.llm.text import prepare_session, utf8
+from liftwise.llm.text import prepare_session, release_kept, utf8
 from liftwise.session import new_output_dir
 
 LEADING = 2
@@ -90,6 +90,7 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def _masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_kept()
     for batch in batches:
         docs, masked = [], []
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
@@ -101,6 +102,7 @@ def _masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_kept()
     for batch in batches:
         docs, lines, templates = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from liftwise.llm.text import prepare_session, utf8
+from liftwise.llm.text import prepare_session, release_kept, utf8
 from liftwise.operators.components import connected_components
 
 SEED = 42
@@ -105,8 +105,10 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     prepare_session(docs.sparkSession)
 
     @F.arrow_udf("long")
-    def prints_of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t, shingle) for t in utf8(texts)], np.uint64).view(np.int64))
+    def prints_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_kept()
+        for texts in batches:
+            yield pa.array(np.array([fingerprint(t, shingle) for t in utf8(texts)], np.uint64).view(np.int64))
 
     prints = docs.select("doc_id", prints_of("text").alias("print")).checkpoint()
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))

@@ -4,7 +4,7 @@ character n-grams, and samples of labelled texts for fitting models."""
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 from zlib import crc32
 
@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from liftwise.session import ensure_checkpoint_dir, ship_package
 
 BATCH_BYTES = 8 << 20
+SLICE_BYTES = 512 << 10  # text of words whose n-grams are held at a time
 
 # Large objects that a worker process keeps for its next tasks.
 KEPT: dict[str, object] = {}
 
 
 def release_kept() -> None:
-    """Free what earlier tasks of this worker process kept. Spark runs the tasks of different operators
-    in the same processes, so those that have no use for it and need memory themselves call this."""
+    """Free what earlier tasks of this worker process kept, and give Arrow's unused memory back to the
+    system. Spark runs the tasks of different operators in the same processes, so those that have no
+    use for it and need memory themselves call this."""
     KEPT.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def prepare_session(spark: SparkSession, max_bytes: int = BATCH_BYTES) -> None:
@@ -43,6 +46,19 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [x or b"" for x in texts.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
 
 
+def word_slices(words: list[bytes]) -> Iterator[slice]:
+    """Consecutive slices of the words, each with a bounded amount of text or a single word. N-grams take
+    many times the memory of their text, and in scripts without spaces a word can be a whole paragraph."""
+    begin, size = 0, 0
+    for i, word in enumerate(words):
+        size += len(word) + 1
+        if size > SLICE_BYTES and i > begin:
+            yield slice(begin, i)
+            begin, size = i, len(word) + 1
+    if words:
+        yield slice(begin, len(words))
+
+
 def ngram_buckets(words: list[bytes], sizes: tuple[int, ...], bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash bucket and word index of every byte n-gram of the words. A boundary mark
     before and after each word makes prefixes and suffixes features of their own."""
@@ -106,7 +122,8 @@ class WordTable:
         if self.size > self.limit:
             self._reset()
         codes = np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))
-        new = self.features(list(islice(self.ids, self.size, None)))
+        fresh = list(islice(self.ids, self.size, None))
+        new = np.concatenate([self.features(fresh[some]) for some in word_slices(fresh)] or [self.features([])])
         if self.known is None or len(self.ids) > len(self.known):
             grown = np.empty((max(len(self.ids), 2 * self.size), *new.shape[1:]), new.dtype)
             if self.known is not None:

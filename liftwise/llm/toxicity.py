@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwise.llm.text import WordTable, prepare_session, coded_words, labelled_texts, ngram_buckets, release_kept, word_buckets
+from liftwise.llm.text import WordTable, prepare_session, coded_words, labelled_texts, ngram_buckets, release_kept, word_buckets, word_slices
 
 WINDOW, STEP = 32, 24
 WORD_INPUTS, CHAR_INPUTS, STATES = 4, 4, 6
@@ -24,7 +24,6 @@ INPUTS = WORD_INPUTS + CHAR_INPUTS
 BITS = 17
 NGRAMS = (3, 5, 7)
 CHAR_SCALE = 0.3
-SLICE = 50_000  # words whose n-grams are held at a time
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -57,12 +56,12 @@ class ToxicityNetwork:
     def vectors(self, words: list[bytes]) -> np.ndarray:
         """Input vector of each distinct word: word inputs, then summed n-gram inputs."""
         out = np.empty((len(words), INPUTS), np.float32)
-        for i in range(0, len(words), SLICE):
-            some = words[i : i + SLICE]
+        for at in word_slices(words):
+            some = words[at]
             buckets, owners = ngram_buckets(some, NGRAMS, BITS)
-            out[i : i + SLICE, :WORD_INPUTS] = self.words[word_buckets(some, BITS)]
+            out[at, :WORD_INPUTS] = self.words[word_buckets(some, BITS)]
             for j in range(CHAR_INPUTS):
-                out[i : i + SLICE, WORD_INPUTS + j] = np.bincount(owners, self.grams[:, j][buckets], len(some)) * CHAR_SCALE
+                out[at, WORD_INPUTS + j] = np.bincount(owners, self.grams[:, j][buckets], len(some)) * CHAR_SCALE
         return out
 
     def _read(self, x: np.ndarray, there: np.ndarray, side: str, keep: list | None) -> np.ndarray:
@@ -160,10 +159,10 @@ class ToxicityNetwork:
             return self
         codes, words, counts = coded_words(pa.array(texts, pa.large_string()))
         of_word, by_word, sizes = word_buckets(words, BITS), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for i in range(0, len(words), SLICE):
-            found, owners = ngram_buckets(words[i : i + SLICE], NGRAMS, BITS)
+        for some in word_slices(words):
+            found, owners = ngram_buckets(words[some], NGRAMS, BITS)
             by_word.append(found[np.argsort(owners, kind="stable")])
-            sizes.append(np.bincount(owners, minlength=len(words[i : i + SLICE])))
+            sizes.append(np.bincount(owners, minlength=some.stop - some.start))
         buckets, starts = np.concatenate(by_word), np.cumsum(np.concatenate(sizes))
         del by_word
 

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and known answers. All texts are made up."""
 
+import tracemalloc
 import gzip
 import os
 import random
@@ -51,6 +52,25 @@ def test_appends_and_edits_equal_a_new_encoding():
         assert matches == encoder.matches_of(text, pattern)
 
 
+@pytest.mark.parametrize("task", [line_templates._masked_lines, line_templates._lines])
+def test_line_tasks_free_what_earlier_tasks_kept(task):
+    text.KEPT["made up"] = 1
+    assert not list(task(iter([]))) and not text.KEPT
+
+
+def test_long_words_need_no_more_memory_than_short_ones():
+    """Made-up words as long as paragraphs, as texts without spaces have them."""
+    words = [b"%d" % i + b"\xe4\xb8\xad" * 20_000 for i in range(100)]
+    table = text.WordTable(toxicity.ToxicityNetwork().vectors)
+    tracemalloc.start()
+    try:
+        rows = table.rows(words)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    assert (rows[[3, 70]] == toxicity.ToxicityNetwork().vectors([words[3], words[70]])).all()
+
+
 def test_toxicity_separates_and_handles_odd_rows(spark, odd):
     rng = random.Random(2)
     texts = [" ".join(rng.choices("sun moon tree lake stone bird".split(), k=60)) for _ in range(200)]
