@@ -63,17 +63,19 @@ def all_grains(year: int = config.REPORT_YEAR) -> list[tuple[str, Column, Column
 
 def bucket_totals(sets: DataFrame, year: int = config.REPORT_YEAR, count_by: str = "title") -> DataFrame:
     """Totals per month and year over the log, and per quarter and period of the report
-    year; `workouts` counts distinct titles."""
-    rows = with_buckets(
-        sets.select(K, "month", "year", "quarter", "period", "title", "date", "exercise_title", "set_index", "volume"),
-        all_grains(year),
+    year; `workouts` counts distinct titles. The sets are summed per workout and exercise before
+    these sums enter their buckets."""
+    workout = ["title", "date"] if count_by == "session" else ["title"]
+    sums = sets.groupBy(K, "month", "year", "quarter", "period", *workout, "exercise_title").agg(
+        F.sum("volume").alias("volume"), F.count("set_index").alias("sets")
     )
+    rows = with_buckets(sums, all_grains(year))
     return (
         rows.groupBy(K, "grain", "bucket")
         .agg(
             F.sum("volume").alias("volume"),
             workouts(count_by).alias("workouts"),
-            F.count("set_index").alias("sets"),
+            F.sum("sets").alias("sets"),
             F.count_distinct("exercise_title").alias("exercises"),
         )
         .withColumn("avg_volume_per_workout", C.safe_div(F.col("volume"), F.col("workouts")))
@@ -221,7 +223,8 @@ def top_exercises_per_bucket(sets: DataFrame, year: int = config.REPORT_YEAR) ->
     """Top exercises by volume per month, report-year quarter and report-year period."""
     in_year = F.col("year") == year
     grains = [("month", F.col("month"), None), ("quarter", F.col("quarter"), in_year), ("period", F.col("period"), in_year)]
-    rows = with_buckets(sets.select(K, "month", "year", "quarter", "period", "exercise_title", "volume"), grains)
+    sums = sets.groupBy(K, "month", "year", "quarter", "period", "exercise_title").agg(F.sum("volume").alias("volume"))
+    rows = with_buckets(sums, grains)
     vol = rows.groupBy(K, "grain", "bucket", "exercise_title").agg(F.sum("volume").alias("volume"))
     w = Window.partitionBy(K, "grain", "bucket").orderBy(F.desc("volume"), F.asc("exercise_title"))
     n = F.when(F.col("grain") == "period", config.PERIOD_TOP_N).otherwise(
