@@ -95,12 +95,12 @@ def session_minutes_by_bucket(sets: DataFrame, grains: list[tuple[str, Column, C
 def time_analysis(sets: DataFrame, count_by: str = "title") -> DataFrame:
     """Workouts, volume, sets and session minutes per athlete and month or year."""
     grains = month_year_grains()
-    totals = with_buckets(sets.select(K, "month", "year", "title", "date", "set_index", "volume"), grains).groupBy(
-        K, "grain", "bucket"
-    ).agg(
+    workout = ["title", "date"] if count_by == "session" else ["title"]
+    sums = sets.groupBy(K, "month", "year", *workout).agg(F.sum("volume").alias("volume"), F.count("set_index").alias("sets"))
+    totals = with_buckets(sums, grains).groupBy(K, "grain", "bucket").agg(
         workouts(count_by).alias("workouts"),
         F.sum("volume").alias("volume"),
-        F.count("set_index").alias("sets"),
+        F.sum("sets").alias("sets"),
     )
     minutes = session_minutes_by_bucket(sets, grains)
     return totals.join(minutes, [K, "grain", "bucket"], "left").select(
