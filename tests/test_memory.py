@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from liftwise.operators import corrections, quality, strength
+from liftwise.operators import corrections, merge, prepare, profile, quality, strength, timeline
 from liftwise.sources.tables import EXPORT_FILES_SCHEMA, SET_LOG_SCHEMA
 
 
@@ -50,3 +50,31 @@ def test_record_flags_sort_no_sets(spark):
         assert "ShuffledHashJoin" in strength.with_pr_flag(sets)._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_newest_files_take_one_sort(spark, lines):
+    """Lines of file 1 come twice, and file 4 is a newer export of the same session."""
+    files = spark.createDataFrame([(n, 1, f"{n}.csv", None, None, 1) for n in (1, 4)], EXPORT_FILES_SCHEMA)
+    both = lines.unionByName(log(spark, [(4, 7, "Row"), (4, 7, "Row"), (4, 8, "Row"), (4, None, "Row"), (4, None, "Row")]))
+    kept = merge.newest_file_lines(merge.with_file_rank(prepare.prepare_sets(both, []), files))
+    assert sorted((r.file_id, r.line_no or 0) for r in kept.collect()) == [(4, 0), (4, 7), (4, 8)]
+    assert plan(kept).count("Window [") == 1 and "Aggregate" not in plan(kept)
+
+
+def test_preparation_reads_each_text_once(lines):
+    rules = [(n, f"group {n}", f"word {n}") for n in range(9)]
+    text = plan(prepare.prepare_sets(lines, rules))
+    assert text.count("gettimestamp(") == 2 and text.count("lower(") == 1
+
+
+@pytest.mark.parametrize("analysis", [timeline.bucket_totals, timeline.time_analysis, timeline.top_exercises_per_bucket])
+def test_sets_are_summed_before_they_enter_their_buckets(lines, analysis):
+    text = plan(analysis(prepare.prepare_sets(lines, []))).split("Generate explode(")
+    assert len(text) > 1 and all("Aggregate [" in below for below in text[1:])
+
+
+def test_histogram_looks_up_bounds_of_distinct_values(spark):
+    sets = spark.createDataFrame([(1, 10.0, 5)] * 3 + [(1, 30.0, 5)], "athlete_id long, weight_lbs double, reps int")
+    got = profile.value_histogram(sets)
+    assert sorted((r.measure, r.bin, r["count"]) for r in got.where("count > 0").collect()) == [("reps", 1, 4), ("weight", 1, 3), ("weight", 20, 1)]
+    assert re.search(r"Aggregate \[athlete_id#\d+L, measure#\d+, value#\d+\]", plan(got))
